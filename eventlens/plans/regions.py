@@ -101,3 +101,7 @@ FROM (SELECT *, max(ts_ms) OVER (ORDER BY seq RANGE BETWEEN UNBOUNDED PRECEDING
 """
 
 DEDUP_REGION_EVENT_REPLAYS_SQL = "SELECT DISTINCT seq, province, city, ts_ms FROM region_events"
+
+TOO_LATE_REGION_EVENTS_SQL = f"""
+SELECT seq, province, city, ts_ms FROM ({ROUTE_LATE_REGION_EVENTS_SQL}) WHERE status = 'too_late'
+"""

@@ -386,3 +386,7 @@ SELECT seq, ts_ms,
        strftime(make_timestamp(CAST((floor(ts_ms / 1000) + 28800) * 1000000 AS BIGINT)), '%Y-%m-%d %H:%M:%S') AS local_time
 FROM sensor_readings
 """
+
+TOO_LATE_READINGS_SQL = f"SELECT seq, id, ts_ms, vc, arrival_time, reported_at FROM ({_TAGGED}) WHERE status = 'too_late'"
+
+LEVEL_ECHO_SQL = "SELECT seq, id, vc, epoch_us(arrival_time) // 1000 AS at_ms FROM sensor_readings"
