@@ -34,15 +34,15 @@ def seconds_to_ms(t: str | Column) -> Column:
     return _col(t) * F.lit(MS_PER_S)
 
 
-def ms_to_seconds(t: str | Column) -> Column:
-    """Whole epoch seconds of an epoch-ms value, rounding down (also before the epoch)."""
+def floor_div(t: str | Column, d: int) -> Column:
+    """Integral floor division (exact for all 64-bit values, also below zero)."""
     t = _col(t)
-    return (t - F.pmod(t, F.lit(MS_PER_S))) / F.lit(MS_PER_S)
+    return F.call_function("div", t - F.pmod(t, F.lit(d)), F.lit(d))
 
 
-def floor_div(t: str | Column, d: int) -> Column:
-    t = _col(t)
-    return ((t - F.pmod(t, F.lit(d))) / F.lit(d)).cast("bigint")
+def ms_to_seconds(t: str | Column) -> Column:
+    """Whole epoch seconds of an epoch-ms value, rounding down (also before the epoch)."""
+    return floor_div(t, MS_PER_S)
 
 
 def local_day(ts_s: str | Column, offset_s: int = DEFAULT_OFFSET_S) -> Column:
@@ -64,9 +64,9 @@ def render_local(ts_ms: str | Column, offset_s: int = DEFAULT_OFFSET_S) -> Colum
     date_txt = F.date_from_unix_date(day.cast("int")).cast("string")
     time_txt = F.format_string(
         "%02d:%02d:%02d",
-        (sod / 3600).cast("int"),
-        F.pmod((sod / 60).cast("int"), F.lit(60)),
-        F.pmod(sod, F.lit(60)).cast("int"),
+        F.call_function("div", sod, F.lit(3600)),
+        F.pmod(F.call_function("div", sod, F.lit(60)), F.lit(60)),
+        F.pmod(sod, F.lit(60)),
     )
     return F.when(_col(ts_ms).isNull(), F.lit(None).cast("string")).otherwise(
         F.concat(date_txt, F.lit(" "), time_txt)

@@ -41,7 +41,7 @@ def chunk_span(df: DataFrame, order_col: str, rows_per_chunk: int = ROWS_PER_CHU
         F.greatest(F.ceil(n_rows / F.lit(rows_per_chunk)), F.lit(1)), F.lit(max_chunks)
     ).cast("bigint")
     width = F.coalesce(F.max(order_col) - F.min(order_col), F.lit(0)).cast("bigint")
-    return df.select((F.floor(width / n_chunks) + 1).cast("bigint")).scalar()
+    return df.select(F.call_function("div", width, n_chunks) + 1).scalar()
 
 
 def with_chunks(df: DataFrame, order_col: str, span: Column | int | None = None,
@@ -51,7 +51,8 @@ def with_chunks(df: DataFrame, order_col: str, span: Column | int | None = None,
         span = chunk_span(df, order_col, rows_per_chunk, max_chunks)
     span_col = span if isinstance(span, Column) else F.lit(span)
     o = F.col(order_col)
-    return df.withColumn(_CHUNK, ((o - F.pmod(o, span_col)) / span_col).cast("bigint"))
+    # exact integral division: o - pmod(o, span) is a multiple of span
+    return df.withColumn(_CHUNK, F.call_function("div", o - F.pmod(o, span_col), span_col))
 
 
 def _agg(how: str, value: Column) -> Column:
