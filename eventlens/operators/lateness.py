@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlens.functions.times import window_start
@@ -47,38 +47,41 @@ def tag_lateness(df: DataFrame, time_col: str, window_size: int, delay: int, lat
             .withColumn("watermark", wm).withColumn("status", status).drop("_seen"))
 
 
-def first_watermark_at_or_after(tagged: DataFrame, ends: DataFrame, end_col: str = "window_end",
-                                rows_per_chunk: int = ROWS_PER_CHUNK) -> DataFrame:
+def first_watermark_at_or_after(tagged: DataFrame, ends: DataFrame, window_size: int,
+                                end_col: str = "window_end") -> DataFrame:
     """For each row of ``ends``, the smallest watermark value >= its ``end_col`` (null if none).
 
     The watermark never decreases in arrival order, so this is the watermark at which the window
-    fired. Ends and watermark values are merged into one value-ordered scan that carries the
-    minimum watermark backwards from the largest value.
+    fired. Window ends are multiples of ``window_size``, so only the smallest watermark of each
+    window-size bucket matters: a partial aggregate reduces the watermarks to one row per bucket
+    (bounded by the time range, not the row count). Buckets and window ends are then merged into
+    one value-ordered scan that carries the minimum backwards; its chunks have a fixed span of
+    10,000 buckets, so none holds more than about 20,000 rows.
     """
-    marks = (tagged.where(F.col("watermark").isNotNull())
-             .select(F.col("watermark").alias("_v")).distinct()
-             .withColumn("_kind", F.lit(1)))
-    probes = ends.withColumn("_v", F.col(end_col)).withColumn("_kind", F.lit(0))
-    both = probes.unionByName(marks, allowMissingColumns=True)
-    mark_value = F.when(F.col("_kind") == 1, F.col("_v"))
-    scanned = prefix_aggregate(both, [], "_v", mark_value, "min", "_fired", descending=True,
-                               tiebreak=[F.col("_kind").desc()], rows_per_chunk=rows_per_chunk)
-    return (scanned.where(F.col("_kind") == 0)
-            .drop("_v", "_kind", _CHUNK).withColumnRenamed("_fired", "fired_watermark"))
-
-
-def window_revisions(tagged: DataFrame, keys: Sequence[str], order: str = "seq") -> DataFrame:
+    wm = F.col("watermark")
+    buckets = (tagged.where(wm.isNotNull())
+               .groupBy((wm - F.pmod(wm, F.lit(window_size))).alias("_v"))
+               .agg(F.min(wm).alias("_m"))
+               .withColumn("_kind", F.lit(1)))
+    probes = ends.select(F.col(end_col).alias("_v")).distinct().withColumn("_kind", F.lit(0))
+    both = probes.unionByName(buckets, allowMissingColumns=True)
+    scanned = prefix_aggregate(both, [], "_v", F.col("_m"), "min", "fired_watermark", descending=True,
+                               tiebreak=[F.col("_kind").desc()], span=window_size * 10_000)
+    fired = scanned.where(F.col("_kind") == 0).select(F.col("_v").alias(end_col), "fired_watermark")
+    return ends.join(fired, on=end_col, how="left")
+
+
+def window_revisions(tagged: DataFrame, keys: Sequence[str], window_size: int,
+                     order: str = "seq") -> DataFrame:
     """Each window's reports: revision 0 when it fires with its on-time count, then one revision
     per accepted late row, in arrival order, with the corrected count and that row's watermark."""
     keys = list(keys)
     win = [*keys, "window_start", "window_end"]
     on_time = tagged.where(F.col("status") == ON_TIME).groupBy(*win).agg(
         F.count(F.lit(1)).alias("on_time"))
-    first = first_watermark_at_or_after(tagged, on_time)
+    first = first_watermark_at_or_after(tagged, on_time, window_size)
     rev0 = first.select(*win, F.lit(0).alias("revision"), F.col("on_time").alias("count"),
                         F.col("fired_watermark").alias("watermark"))
-    from pyspark.sql import Window
-
     late = tagged.where(F.col("status") == LATE_ACCEPTED)
     w = Window.partitionBy(*win).orderBy(order)
     late = late.withColumn("revision", F.row_number().over(w))

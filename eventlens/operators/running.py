@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from eventlens.operators.scan import (
     _CHUNK,
+    chunk_span,
     MAX_CHUNKS,
     ROWS_PER_CHUNK,
     prefix_aggregate,
@@ -133,23 +134,36 @@ def running_distinct(df: DataFrame, keys: Sequence[str] = ("id",), order: str =
                      rows_per_chunk: int = ROWS_PER_CHUNK) -> DataFrame:
     """After each row, the ascending set of the key's distinct non-null values so far.
 
-    The output of one row is as large as the set itself; values first seen in earlier chunks are
-    carried in once per chunk, and the set inside a chunk grows with a running ``collect_set``.
+    The set only changes where a value appears for the first time, so the sorted sets are built
+    once at those change points (at most one per distinct value of a key) and forward-filled to
+    the other rows with ``last(ignorenulls)`` inside each (key, order chunk); rows before a
+    chunk's first change take the set at the end of the earlier chunks. No per-row set is built.
     """
     keys = list(keys)
-    chunked = with_chunks(df, order, rows_per_chunk=rows_per_chunk)
-    first = (chunked.where(F.col(value).isNotNull())
-             .groupBy(*keys, value).agg(F.min(_CHUNK).alias(_CHUNK)))
-    new_vals = first.groupBy(*keys, _CHUNK).agg(F.collect_list(value).alias("_new"))
-    chunks = chunked.select(*keys, _CHUNK).distinct()
+    span = chunk_span(df, order, rows_per_chunk)
+    empty = F.array().cast(f"array<{_type_of(df, value)}>")
+
+    firsts = df.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.min(order).alias(order))
+    grow = Window.partitionBy(*keys).orderBy(order, value).rowsBetween(Window.unboundedPreceding, 0)
+    changes = firsts.select(*keys, order, F.sort_array(F.collect_list(value).over(grow)).alias("_set"))
+    # values first seen at the same order position: keep the set holding both
+    changes = changes.groupBy(*keys, order).agg(F.max_by("_set", F.size("_set")).alias("_set"))
+    changes = with_chunks(changes, order, span)
+
+    rows = with_chunks(df, order, span)
+    chunk_end = changes.groupBy(*keys, _CHUNK).agg(F.max_by("_set", F.col(order)).alias("_end"))
     cw = Window.partitionBy(*keys).orderBy(_CHUNK).rowsBetween(Window.unboundedPreceding, -1)
-    carry = (chunks.join(new_vals, on=[*keys, _CHUNK], how="left")
-             .select(*keys, _CHUNK, F.flatten(F.collect_list("_new").over(cw)).alias("_carry")))
-    w = Window.partitionBy(*keys, _CHUNK).orderBy(order).rowsBetween(Window.unboundedPreceding,
-                                                                     Window.currentRow)
-    rows = chunked.join(carry, on=[*keys, _CHUNK], how="inner")
-    levels = F.array_sort(F.array_union(F.col("_carry"), F.collect_set(value).over(w)))
-    return rows.withColumn(out, levels).drop("_carry", _CHUNK)
+    carry = (rows.select(*keys, _CHUNK).distinct().join(chunk_end, on=[*keys, _CHUNK], how="left")
+             .select(*keys, _CHUNK, F.last("_end", ignorenulls=True).over(cw).alias("_carry")))
+
+    both = rows.withColumn("_kind", F.lit(1)).unionByName(
+        changes.withColumn("_kind", F.lit(0)), allowMissingColumns=True)
+    fill = Window.partitionBy(*keys, _CHUNK).orderBy(order, "_kind").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    filled = both.withColumn("_fill", F.last("_set", ignorenulls=True).over(fill)).where(F.col("_kind") == 1)
+    res = filled.join(carry, on=[*keys, _CHUNK], how="inner")
+    res = res.withColumn(out, F.coalesce(F.col("_fill"), F.col("_carry"), empty))
+    return res.drop("_set", "_kind", "_fill", "_carry", _CHUNK)
 
 
 def final_distinct(df: DataFrame, keys: Sequence[str] = ("id",), value: str = "vc",

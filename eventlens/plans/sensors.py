@@ -168,7 +168,7 @@ def route_late_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sensor_window_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each window when it fires (revision 0) and once more per accepted late reading."""
-    revs = lateness.window_revisions(tagged_readings(spark, data_dir), ["id"])
+    revs = lateness.window_revisions(tagged_readings(spark, data_dir), ["id"], SENSOR_WINDOW_MS)
     return revs.select("id", F.col("window_start").alias("window_start_ms"),
                        F.col("window_end").alias("window_end_ms"), F.col("revision").cast("int"),
                        F.col("count").cast("bigint"), F.col("watermark").alias("watermark_ms"))

@@ -128,7 +128,7 @@ def test_lateness_and_revisions(spark):
     tagged = lateness.tag_lateness(df, "ts_ms", 5000, 2000, 2000)
     assert by_seq(tagged, "status") == ["on_time", "on_time", "late_accepted", "on_time", "on_time", "too_late"]
     revs = sorted((r.window_start, r.revision, r["count"], r.watermark)
-                  for r in lateness.window_revisions(tagged, ["id"]).collect())
+                  for r in lateness.window_revisions(tagged, ["id"], 5000).collect())
     assert revs == [(100000, 0, 1, 105000), (100000, 1, 2, 105000), (105000, 0, 3, None)]
 
 
