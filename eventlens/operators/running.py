@@ -190,48 +190,124 @@ def final_top_k(df: DataFrame, keys: Sequence[str] = ("id",), value: str = "vc",
         F.sort_array(F.collect_list(value), asc=False).alias(out))
 
 
+def _recur(vals: list, base: int, threshold: int) -> tuple[list, list, int]:
+    """Run the baseline recurrence over ``vals`` from ``base``; returns baselines, flags, last base."""
+    bases, flags = [], []
+    for v in vals:
+        bases.append(base)
+        if v is None:
+            flags.append(None)
+            continue
+        alert = abs(v - base) >= threshold
+        flags.append(alert)
+        if not alert:
+            base = v
+    return bases, flags, base
+
+
+def _ints(series: pd.Series) -> list:
+    return [None if pd.isna(v) else int(v) for v in series.tolist()]
+
+
 def baseline_deviation(df: DataFrame, keys: Sequence[str] = ("id",), order: str = "seq",
                        value: str = "vc", threshold: int = 10, initial: int = 0,
-                       num_partitions: int | None = None) -> DataFrame:
+                       rows_per_chunk: int = ROWS_PER_CHUNK) -> DataFrame:
     """Flag values that deviate from the key's baseline by ``threshold`` or more.
 
     The baseline starts at ``initial``; only unflagged values move it, and null values are
-    skipped (null flag, baseline unchanged). This is a true recurrence that no window frame
-    expresses, so rows are hash-partitioned by key, sorted by key and order inside each
-    partition, and scanned by a vectorised pandas function that carries the baseline across
-    Arrow batches; a key never has to fit in memory at once.
+    skipped (null flag, baseline unchanged). Adds ``baseline`` (the value compared with, 64-bit)
+    and ``is_alert``.
+
+    This is a true recurrence, but it forgets its past at every accepted value: once a value is
+    accepted the baseline equals it, whatever came before. So each (key, order chunk) is solved in
+    parallel in three steps, and a hot key is spread over as many tasks as it has chunks:
+
+    1. per chunk, for each distinct value at its first position in the chunk, the baseline the
+       chunk ends with if that reading is the first one accepted (one backward pass);
+    2. per key, the entering baseline of each chunk, by walking these per-value summaries in chunk
+       order (integer values within ``threshold`` of the entering baseline are looked up);
+    3. per chunk, the recurrence over its rows from its entering baseline.
 
-    Adds ``baseline`` (the value compared with, 64-bit) and ``is_alert``.
+    Values must be integers (levels); memory per task is bounded by the chunk size.
     """
     keys = list(keys)
-    spark = df.sparkSession
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    schema = T.StructType(list(df.schema.fields)).add("baseline", T.LongType()).add("is_alert", T.BooleanType())
+    chunked = with_chunks(df.select(*df.columns), order, rows_per_chunk=rows_per_chunk)
+    key_fields = [df.schema[k] for k in keys]
+    reach = range(-threshold + 1, threshold)
+
+    summary_schema = T.StructType(key_fields + [
+        T.StructField(_CHUNK, T.LongType()), T.StructField("_u", T.LongType()),
+        T.StructField("_first", T.LongType()), T.StructField("_end", T.LongType())])
+
+    def summarize(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values(order, kind="stable")
+        vals = [v for v in _ints(pdf[value]) if v is not None]
+        nearest: dict[int, int] = {}
+        end = [0] * len(vals)
+        for i in range(len(vals) - 1, -1, -1):
+            v = vals[i]
+            later = [nearest[v + d] for d in reach if v + d in nearest]
+            end[i] = end[min(later)] if later else v
+            nearest[v] = i
+        head = {k: pdf[k].iloc[0] for k in keys}
+        chunk = int(pdf[_CHUNK].iloc[0])
+        if not nearest:  # a chunk of null values still needs a row to carry its key's baseline
+            return pd.DataFrame([{**head, _CHUNK: chunk, "_u": None, "_first": None, "_end": None}])
+        return pd.DataFrame([{**head, _CHUNK: chunk, "_u": u, "_first": i, "_end": end[i]}
+                             for u, i in nearest.items()])
+
+    summaries = chunked.groupBy(*keys, _CHUNK).applyInPandas(summarize, summary_schema)
+
+    entry_schema = T.StructType(key_fields + [T.StructField(_CHUNK, T.LongType()),
+                                              T.StructField("_base_in", T.LongType())])
+
+    def entries(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        state = {"key": None, "base": initial, "chunk": None, "firsts": {}}
+        out: list[dict] = []
+
+        def close_chunk() -> None:
+            if state["chunk"] is None:
+                return
+            base = state["base"]
+            out.append({**dict(zip(keys, state["key"])), _CHUNK: state["chunk"], "_base_in": base})
+            hits = [state["firsts"][base + d] for d in reach if base + d in state["firsts"]]
+            if hits:
+                state["base"] = min(hits)[1]
+            state["firsts"] = {}
 
-    def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        last_key = None
-        base = initial
         for pdf in batches:
-            key_tuples = list(zip(*[pdf[k].tolist() for k in keys]))
-            vals = pdf[value].to_numpy(dtype="float64", na_value=np.nan)
-            baseline = np.empty(len(pdf), dtype="int64")
-            alert = np.empty(len(pdf), dtype=object)
-            for i, kt in enumerate(key_tuples):
-                if kt != last_key:
-                    last_key = kt
-                    base = initial
-                baseline[i] = base
-                v = vals[i]
-                if np.isnan(v):
-                    alert[i] = None
-                    continue
-                iv = int(v)
-                is_alert = abs(iv - base) >= threshold
-                alert[i] = is_alert
-                if not is_alert:
-                    base = iv
-            pdf = pdf.assign(baseline=baseline, is_alert=pd.array(alert, dtype="boolean"))
-            yield pdf
-
-    ordered = df.repartition(n, *keys).sortWithinPartitions(*keys, order)
-    return ordered.mapInPandas(scan, schema)
+            for rec in pdf.to_dict("records"):
+                key = tuple(rec[k] for k in keys)
+                chunk = rec[_CHUNK]
+                if key != state["key"] or chunk != state["chunk"]:
+                    close_chunk()
+                    if key != state["key"]:
+                        state["key"], state["base"] = key, initial
+                    state["chunk"] = chunk
+                if not pd.isna(rec["_u"]):
+                    state["firsts"][int(rec["_u"])] = (int(rec["_first"]), int(rec["_end"]))
+            if out:
+                yield pd.DataFrame(out)
+                out.clear()
+        close_chunk()
+        if out:
+            yield pd.DataFrame(out)
+
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    base_in = (summaries.repartition(n, *keys).sortWithinPartitions(*keys, _CHUNK)
+               .mapInPandas(entries, entry_schema))
+
+    rows = chunked.join(base_in, on=[*keys, _CHUNK], how="inner")
+    out_schema = T.StructType(list(df.schema.fields)).add("baseline", T.LongType()).add(
+        "is_alert", T.BooleanType())
+    cols = df.columns
+
+    def apply_chunk(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values(order, kind="stable")
+        bases, flags, _ = _recur(_ints(pdf[value]), int(pdf["_base_in"].iloc[0]), threshold)
+        res = pdf[cols].copy()
+        res["baseline"] = pd.array(bases, dtype="Int64")
+        res["is_alert"] = pd.array(flags, dtype="boolean")
+        return res
+
+    return rows.groupBy(*keys, _CHUNK).applyInPandas(apply_chunk, out_schema)

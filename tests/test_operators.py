@@ -196,3 +196,12 @@ def test_local_time_round_trip(spark):
 def test_local_day_at_offset(spark):
     df = spark.createDataFrame([(1772467199,), (1772467200,)], "ts_s bigint")
     assert [r[0] for r in df.select(local_day("ts_s")).collect()] == [dt.date(2026, 3, 2), dt.date(2026, 3, 3)]
+
+
+@pytest.mark.parametrize("rows_per_chunk", [1, 2, 3, 1_000_000])
+def test_baseline_deviation_across_chunks(spark, rows_per_chunk):
+    levels = [5, 20, 21, 6, None, 40, 31, 35, 12, 12, 50, 41]
+    out = running.baseline_deviation(sensor_rows(spark, levels), rows_per_chunk=rows_per_chunk)
+    assert by_seq(out, "is_alert") == [False, True, True, False, None, True, True, True, False, False,
+                                       True, True]
+    assert by_seq(out, "baseline") == [0, 5, 5, 5, 6, 6, 6, 6, 6, 12, 12, 12]
