@@ -150,15 +150,14 @@ def click_quota_stream(clicks: DataFrame, limit: int = 100, delay: str = "3 hour
          .withColumn("local_day", local_day("ts_s"))
          .withWatermark("event_time", delay)
          .select("seq", "user_id", "ad_id", "local_day", "event_time"))
-    return c.groupBy("user_id", "ad_id", "local_day").transformWithStateInPandas(
-        statefulProcessor=P.ClickQuotaProcessor(limit=limit),
-        outputStructType=P.CLICK_QUOTA_SCHEMA, outputMode="Append", timeMode="EventTime")
+    return c.groupBy("user_id", "ad_id", "local_day").applyInPandasWithState(
+        P.click_quota_state_fn(limit), outputStructType=P.CLICK_QUOTA_SCHEMA,
+        stateStructType=P.CLICK_QUOTA_STATE_SCHEMA, outputMode="append", timeoutConf="EventTimeTimeout")
 
 
 def start_click_quota(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
                       limit: int = 100, delay: str = "3 hours", available_now: bool = True) -> StreamingQuery:
     """Run the quota job; rows land in ``out_dir`` partitioned by ``channel``."""
-    use_rocksdb_state(spark)
     rows = click_quota_stream(read_landing(spark, landing_dir, "ad_click_log"), limit, delay)
     w = (rows.writeStream.format("parquet").outputMode("append").partitionBy("channel")
          .option("path", out_dir).option("checkpointLocation", checkpoint_dir))
