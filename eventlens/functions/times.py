@@ -6,7 +6,7 @@ depend on the session time zone and stay inside whole-stage code generation.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Local offset of the advertising and sensor feeds: UTC+08:00, no daylight saving.
@@ -106,3 +106,12 @@ def parse_local(text: str | Column, offset_s: int = DEFAULT_OFFSET_S) -> tuple[C
     ms = F.when(valid, secs * F.lit(MS_PER_S))
     invalid = F.when(t.isNull(), F.lit(False)).otherwise(~F.coalesce(valid, F.lit(False)))
     return ms, invalid
+
+
+def with_event_time(df: DataFrame, time_col: str, unit: str = "ms", delay: str | None = None,
+                    out: str = "event_time") -> DataFrame:
+    """Declare event time: ``out`` as a timestamp from epoch ``unit`` ("s" or "ms"), and on a stream
+    a watermark tolerating ``delay`` of disorder (rows of windows closed by it are dropped)."""
+    conv = F.timestamp_seconds if unit == "s" else F.timestamp_millis
+    res = df.withColumn(out, conv(F.col(time_col)))
+    return res.withWatermark(out, delay) if delay else res

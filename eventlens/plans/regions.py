@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from eventlens.functions.times import render_local, window_start
 from eventlens.operators import lateness
 from eventlens.operators.topk import drop_replays
+from eventlens.operators.windows import tumbling_counts
 from eventlens.sources.tables import region_events
 
 REGION_WINDOW_MS = 20000
@@ -25,10 +26,9 @@ def _windowed(spark: SparkSession, data_dir: str, size_ms: int) -> DataFrame:
 
 def region_window_counts(spark: SparkSession, data_dir: str, size_ms: int = REGION_WINDOW_MS) -> DataFrame:
     """Events per province, city and window."""
-    ev = _windowed(spark, data_dir, size_ms)
-    counts = ev.groupBy("province", "city", "window_start_ms").agg(F.count(F.lit(1)).alias("events"))
-    return counts.select("province", "city", "window_start_ms",
-                         (F.col("window_start_ms") + size_ms).alias("window_end_ms"), "events")
+    counts = tumbling_counts(region_events(spark, data_dir), ["province", "city"], "ts_ms", size_ms,
+                             out="events", start="window_start_ms", end="window_end_ms")
+    return counts.select("province", "city", "window_start_ms", "window_end_ms", "events")
 
 
 def region_window_totals(spark: SparkSession, data_dir: str, size_ms: int = REGION_WINDOW_MS) -> DataFrame:
@@ -36,9 +36,9 @@ def region_window_totals(spark: SparkSession, data_dir: str, size_ms: int = REGI
 
     Counting per window directly equals summing the per-place counts, with one aggregation.
     """
-    ev = _windowed(spark, data_dir, size_ms)
-    counts = ev.groupBy("window_start_ms").agg(F.count(F.lit(1)).alias("events"))
-    return counts.select("window_start_ms", (F.col("window_start_ms") + size_ms).alias("window_end_ms"), "events")
+    counts = tumbling_counts(region_events(spark, data_dir), [], "ts_ms", size_ms,
+                             out="events", start="window_start_ms", end="window_end_ms")
+    return counts.select("window_start_ms", "window_end_ms", "events")
 
 
 def province_window_rollup(spark: SparkSession, data_dir: str, size_ms: int = REGION_WINDOW_MS) -> DataFrame:

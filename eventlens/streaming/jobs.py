@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from eventlens.functions.times import local_day
+from eventlens.functions.times import local_day, with_event_time
 from eventlens.sources import lines as L
 from eventlens.sources.tables import SCHEMAS
 from eventlens.streaming import processors as P
@@ -78,22 +78,22 @@ def _window_cols(size: str) -> list:
 
 
 def page_views_hourly_stream(log: DataFrame, delay: str = "5 seconds") -> DataFrame:
-    views = log.where(F.col("behavior") == "pv").withColumn("event_time", F.timestamp_seconds("ts_s"))
-    counts = views.withWatermark("event_time", delay).groupBy(F.window("event_time", "1 hour")).agg(
+    views = with_event_time(log.where(F.col("behavior") == "pv"), "ts_s", "s", delay)
+    counts = views.groupBy(F.window("event_time", "1 hour")).agg(
         F.count(F.lit(1)).alias("pv"))
     return counts.select(*_window_cols("1 hour"), "pv")
 
 
 def region_window_totals_stream(events: DataFrame, delay: str = "1 second") -> DataFrame:
-    ev = events.withColumn("event_time", F.timestamp_millis("ts_ms"))
-    counts = ev.withWatermark("event_time", delay).groupBy(F.window("event_time", "20 seconds")).agg(
+    ev = with_event_time(events, "ts_ms", "ms", delay)
+    counts = ev.groupBy(F.window("event_time", "20 seconds")).agg(
         F.count(F.lit(1)).alias("events"))
     return counts.select(*_window_cols("20 seconds"), "events")
 
 
 def sensor_window_counts_stream(readings: DataFrame, delay: str = "2 seconds") -> DataFrame:
-    r = readings.withColumn("event_time", F.timestamp_millis("ts_ms"))
-    counts = r.withWatermark("event_time", delay).groupBy("id", F.window("event_time", "5 seconds")).agg(
+    r = with_event_time(readings, "ts_ms", "ms", delay)
+    counts = r.groupBy("id", F.window("event_time", "5 seconds")).agg(
         F.count(F.lit(1)).alias("readings"))
     return counts.select("id", F.unix_seconds(F.col("window.start")).alias("window_start_s"),
                          F.unix_seconds(F.col("window.end")).alias("window_end_s"), "readings")
@@ -146,9 +146,7 @@ def click_quota_stream(clicks: DataFrame, limit: int = 100, delay: str = "3 hour
     """Daily quota on a click stream. ``delay`` bounds event-time disorder: clicks later than that
     behind the highest event time are dropped, and a day's state is freed once the watermark
     passes the day's end."""
-    c = (clicks.withColumn("event_time", F.timestamp_seconds("ts_s"))
-         .withColumn("local_day", local_day("ts_s"))
-         .withWatermark("event_time", delay)
+    c = (with_event_time(clicks.withColumn("local_day", local_day("ts_s")), "ts_s", "s", delay)
          .select("seq", "user_id", "ad_id", "local_day", "event_time"))
     return c.groupBy("user_id", "ad_id", "local_day").applyInPandasWithState(
         P.click_quota_state_fn(limit), outputStructType=P.CLICK_QUOTA_SCHEMA,

@@ -205,3 +205,18 @@ def test_baseline_deviation_across_chunks(spark, rows_per_chunk):
     assert by_seq(out, "is_alert") == [False, True, True, False, None, True, True, True, False, False,
                                        True, True]
     assert by_seq(out, "baseline") == [0, 5, 5, 5, 6, 6, 6, 6, 6, 12, 12, 12]
+
+
+def test_text_lines_and_keyed_units(spark, tmp_path):
+    from eventlens.operators.windows import keyed_units, tumbling_counts
+    from eventlens.sources.text import read_lines
+
+    # made-up feed lines for the test
+    (tmp_path / "part-0.txt").write_text("p1,c1,1000\n\np2,c2,25000\n")
+    got = [r.line for r in read_lines(spark, str(tmp_path), "region_events").collect()]
+    assert got == ["p1,c1,1000", "", "p2,c2,25000"]
+    df = spark.createDataFrame([("a", "b", 1000), ("a", "b", 19999), ("a", None, 20000)],
+                               "province string, city string, ts_ms bigint")
+    assert sorted(r.key for r in keyed_units(df, ["province", "city"]).collect()) == ["a", "a-b", "a-b"]
+    counts = sorted(tuple(r) for r in tumbling_counts(df, ["province"], "ts_ms", 20000).collect())
+    assert counts == [("a", 0, 2, 20000), ("a", 20000, 1, 40000)]
