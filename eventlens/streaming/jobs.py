@@ -118,6 +118,45 @@ def start_sensor_window_counts(spark: SparkSession, landing_dir: str, out_dir: s
                   out_dir, checkpoint_dir, available_now=available_now)
 
 
+def start_route_late_readings(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
+                              window_ms: int = 5000, delay_ms: int = 2000, lateness_ms: int = 2000,
+                              available_now: bool = True) -> StreamingQuery:
+    """Tag every reading against the stream's watermark; the output folder has one folder per
+    status, so too-late readings land apart, unchanged. The watermark moves once per micro-batch,
+    so statuses have micro-batch resolution."""
+    r = with_event_time(read_landing(spark, landing_dir, "sensor_readings"), "ts_ms", "ms",
+                        f"{delay_ms} milliseconds")
+    schema = P.LATE_STATUS_SCHEMA
+    tagged = r.groupBy("id").applyInPandasWithState(
+        P.late_status_fn(window_ms, delay_ms, lateness_ms), outputStructType=schema,
+        stateStructType="unused int", outputMode="append", timeoutConf="NoTimeout")
+    w = (tagged.writeStream.format("parquet").outputMode("append").partitionBy("status")
+         .option("path", out_dir).option("checkpointLocation", checkpoint_dir))
+    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 second")
+    return w.start()
+
+
+def start_sensor_window_revisions(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
+                                  delay_ms: int = 2000, lateness_ms: int = 2000,
+                                  available_now: bool = True) -> StreamingQuery:
+    """5 s window counts in update mode, kept open ``delay + lateness`` behind the highest event
+    time: every micro-batch that changes a window writes a new revision of it to
+    ``<out>/batch_id=<n>`` (overwritten if the batch is replayed), so the latest revision of a
+    window is its corrected count."""
+    r = with_event_time(read_landing(spark, landing_dir, "sensor_readings"), "ts_ms", "ms",
+                        f"{delay_ms + lateness_ms} milliseconds")
+    counts = r.groupBy("id", F.window("event_time", "5 seconds")).agg(F.count(F.lit(1)).alias("count"))
+    counts = counts.select("id", *_window_cols("5 seconds"), "count")
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}")
+
+    w = (counts.writeStream.outputMode("update").foreachBatch(write_batch)
+         .option("checkpointLocation", checkpoint_dir))
+    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 second")
+    return w.start()
+
+
 # ---- processing-time windows ----------------------------------------------------------------
 
 def token_counts_by_arrival_stream(lines: DataFrame, size_ms: int = 10000) -> DataFrame:

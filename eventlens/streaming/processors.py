@@ -256,3 +256,27 @@ class TokenWindowProcessor(StatefulProcessor):
 
     def close(self) -> None:
         pass
+
+
+LATE_STATUS_SCHEMA = "seq bigint, id string, ts_ms bigint, vc int, arrival_time timestamp, reported_at string, status string"
+
+
+def late_status_fn(window_ms: int, delay_ms: int, lateness_ms: int):
+    """Tag readings on a stream as on_time, late_accepted or too_late against the stream's watermark.
+
+    For ``applyInPandasWithState`` without timeout: rows behind the watermark still reach the
+    function, which reads the watermark of the micro-batch (highest event time of earlier batches
+    minus ``delay_ms``) and keeps no state.
+    """
+    def fn(key, pdfs, state):
+        wm = state.getCurrentWatermarkMs()
+        for pdf in pdfs:
+            ts = pdf["ts_ms"].astype("int64")
+            end = ts - ts % window_ms + window_ms
+            status = pd.Series("on_time", index=pdf.index)
+            if wm > 0:
+                status[(end <= wm) & (wm < end + lateness_ms)] = "late_accepted"
+                status[wm >= end + lateness_ms] = "too_late"
+            yield pdf.drop(columns=["event_time"]).assign(status=status)
+
+    return fn
