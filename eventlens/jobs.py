@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from eventlens import sinks
 from eventlens.operators import lateness
-from eventlens.plans import ads, ingest, regions, sensors, tokens, traffic
+from eventlens.plans import ads, regions, sensors, tokens, traffic
 from eventlens.sources import lines as L
 from eventlens.sources.tables import raw_lines, sensor_readings
 

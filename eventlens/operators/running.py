@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,10 +18,8 @@ from pyspark.sql import types as T
 from eventlens.operators.scan import (
     _CHUNK,
     chunk_span,
-    MAX_CHUNKS,
     ROWS_PER_CHUNK,
     prefix_aggregate,
-    prefix_aggregates,
     with_chunks,
 )
 

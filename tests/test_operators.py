@@ -3,7 +3,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from eventlens.functions.text import split_fields
 from eventlens.functions.times import local_day, parse_local, render_local
