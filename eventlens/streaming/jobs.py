@@ -44,10 +44,13 @@ def _start(df: DataFrame, out_dir: str, checkpoint_dir: str, mode: str = "append
     return w.start()
 
 
-def run_to_end(query: StreamingQuery, timeout_s: float = 600) -> None:
-    """Wait for an ``availableNow`` query to finish its input, then stop it."""
+def run_to_end(query: StreamingQuery, timeout_s: float | None = 600) -> None:
+    """Wait for an ``availableNow`` query to finish its input (at most ``timeout_s``), then stop it."""
     try:
-        query.awaitTermination(timeout_s)
+        if timeout_s is None:
+            query.awaitTermination()
+        else:
+            query.awaitTermination(timeout_s)
     finally:
         query.stop()
     if query.exception() is not None:
@@ -65,6 +68,8 @@ def sensor_running(readings: DataFrame, threshold: int = 10, k: int = 3) -> Data
 
 def start_sensor_running(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
                          available_now: bool = True) -> StreamingQuery:
+    """Per-sensor running rules (jump flags, running sum, top-3 levels, baseline deviation), one
+    output row per reading, with the per-sensor state in the checkpointed state store."""
     use_rocksdb_state(spark)
     rows = sensor_running(read_landing(spark, landing_dir, "sensor_readings"))
     return _start(rows, out_dir, checkpoint_dir, available_now=available_now)
@@ -108,12 +113,14 @@ def start_page_views_hourly(spark: SparkSession, landing_dir: str, out_dir: str,
 
 def start_region_window_totals(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
                                available_now: bool = True) -> StreamingQuery:
+    """20 s place-event totals, appended once the watermark (highest event time - 1 s) passes them."""
     return _start(region_window_totals_stream(read_landing(spark, landing_dir, "region_events")),
                   out_dir, checkpoint_dir, available_now=available_now)
 
 
 def start_sensor_window_counts(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
                                available_now: bool = True) -> StreamingQuery:
+    """5 s readings per sensor, appended once the watermark (highest event time - 2 s) passes them."""
     return _start(sensor_window_counts_stream(read_landing(spark, landing_dir, "sensor_readings")),
                   out_dir, checkpoint_dir, available_now=available_now)
 
@@ -218,6 +225,7 @@ def start_rising_level_alerts(spark: SparkSession, landing_dir: str, out_dir: st
 
 def start_delayed_followups(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
                             delay_ms: int = 5000, available_now: bool = False) -> StreamingQuery:
+    """Echo each reading at its processing time and fire one follow-up per sensor ``delay_ms`` later."""
     use_rocksdb_state(spark)
     r = read_landing(spark, landing_dir, "sensor_readings").select("seq", "id")
     rows = r.groupBy("id").transformWithStateInPandas(
@@ -274,3 +282,19 @@ def ingested_counts(spark: SparkSession, landing_dir: str, out_dir: str) -> Data
     return (lines.join(parsed, "source", "left").join(rejected, "source", "left")
             .select("source", "lines", F.coalesce("parsed", F.lit(0)).cast("bigint").alias("parsed"),
                     F.coalesce("rejected", F.lit(0)).cast("bigint").alias("rejected")))
+
+
+# Streaming jobs by name: each starts a query from (spark, landing_dir, out_dir, checkpoint_dir).
+STREAM_JOBS = {
+    "sensor_running": start_sensor_running,
+    "page_views_hourly": start_page_views_hourly,
+    "region_window_totals": start_region_window_totals,
+    "sensor_window_counts": start_sensor_window_counts,
+    "route_late_readings": start_route_late_readings,
+    "sensor_window_revisions": start_sensor_window_revisions,
+    "token_counts_by_arrival": start_token_counts_by_arrival,
+    "click_quota": start_click_quota,
+    "rising_level_alerts": start_rising_level_alerts,
+    "delayed_followups": start_delayed_followups,
+    "line_ingest": start_line_ingest,
+}
