@@ -75,6 +75,17 @@ def start_sensor_running(spark: SparkSession, landing_dir: str, out_dir: str, ch
     return _start(rows, out_dir, checkpoint_dir, available_now=available_now)
 
 
+def start_distinct_levels(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
+                          available_now: bool = True) -> StreamingQuery:
+    """Running set of distinct levels per sensor, one output row per reading."""
+    use_rocksdb_state(spark)
+    r = read_landing(spark, landing_dir, "sensor_readings").select("seq", "id", "vc")
+    rows = r.groupBy("id").transformWithStateInPandas(
+        statefulProcessor=P.DistinctLevelsProcessor(), outputStructType=P.DISTINCT_LEVELS_SCHEMA,
+        outputMode="Append", timeMode="None")
+    return _start(rows, out_dir, checkpoint_dir, available_now=available_now)
+
+
 # ---- windowed counts with watermarks --------------------------------------------------------
 
 def _window_cols(size: str) -> list:
@@ -287,6 +298,7 @@ def ingested_counts(spark: SparkSession, landing_dir: str, out_dir: str) -> Data
 # Streaming jobs by name: each starts a query from (spark, landing_dir, out_dir, checkpoint_dir).
 STREAM_JOBS = {
     "sensor_running": start_sensor_running,
+    "distinct_levels": start_distinct_levels,
     "page_views_hourly": start_page_views_hourly,
     "region_window_totals": start_region_window_totals,
     "sensor_window_counts": start_sensor_window_counts,

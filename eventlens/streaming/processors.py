@@ -280,3 +280,34 @@ def late_status_fn(window_ms: int, delay_ms: int, lateness_ms: int):
             yield pdf.drop(columns=["event_time"]).assign(status=status)
 
     return fn
+
+
+DISTINCT_LEVELS_SCHEMA = "seq bigint, id string, levels array<int>"
+
+
+class DistinctLevelsProcessor(StatefulProcessor):
+    """Per-sensor running set of distinct levels, one output row per reading.
+
+    The seen levels are kept in map state, one entry per level, so a micro-batch adds only its new
+    levels; the set itself grows with the sensor's distinct levels, as the output does.
+    """
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.seen = handle.getMapState("levels", "vc int", "present boolean")
+
+    def handleInputRows(self, key, rows, timerValues: TimerValues) -> Iterator[pd.DataFrame]:
+        pdf = _frames(rows)
+        (sensor,) = key
+        levels = sorted(k[0] for k in self.seen.keys()) if self.seen.exists() else []
+        current = set(levels)
+        out = []
+        for v in pdf["vc"].tolist():
+            if v is not None and not pd.isna(v) and int(v) not in current:
+                current.add(int(v))
+                self.seen.updateValue((int(v),), (True,))
+                levels = sorted(current)
+            out.append(levels)
+        yield pd.DataFrame({"seq": pdf["seq"].astype("int64"), "id": sensor, "levels": out})
+
+    def close(self) -> None:
+        pass
