@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -202,6 +203,42 @@ def _recur(vals: list, base: int, threshold: int) -> tuple[list, list, int]:
     return bases, flags, base
 
 
+def next_within(vals: np.ndarray, threshold: int) -> np.ndarray:
+    """For each position i, the smallest j > i with ``|vals[j] - vals[i]| < threshold``, else -1.
+
+    Vectorised: positions are sorted by (value, position) once; for each offset d the first entry
+    at or after (vals[i] + d, i + 1) is found with ``searchsorted`` on a combined 64-bit key.
+    """
+    n = len(vals)
+    if n == 0:
+        return np.empty(0, dtype=np.int64)
+    pos = np.arange(n, dtype=np.int64)
+    base = int(vals.min()) - threshold
+    width = n + 1
+    keys = (vals - base) * width + pos
+    order = np.argsort(keys, kind="stable")
+    sorted_keys, sorted_vals, sorted_pos = keys[order], vals[order], pos[order]
+    best = np.full(n, n, dtype=np.int64)
+    for d in range(-threshold + 1, threshold):
+        target = vals + d
+        k = np.searchsorted(sorted_keys, (target - base) * width + pos + 1, side="left")
+        found = k < n
+        kk = np.where(found, k, 0)
+        hit = found & (sorted_vals[kk] == target)
+        best = np.where(hit, np.minimum(best, sorted_pos[kk]), best)
+    return np.where(best < n, best, -1)
+
+
+def chain_ends(vals: np.ndarray, nxt: np.ndarray) -> np.ndarray:
+    """Value at the end of each position's chain of next pointers (pointer jumping, log n rounds)."""
+    ptr = np.where(nxt >= 0, nxt, np.arange(len(vals), dtype=np.int64))
+    while True:
+        jumped = ptr[ptr]
+        if np.array_equal(jumped, ptr):
+            return vals[ptr]
+        ptr = jumped
+
+
 def _ints(series: pd.Series) -> list:
     return [None if pd.isna(v) else int(v) for v in series.tolist()]
 
@@ -238,20 +275,18 @@ def baseline_deviation(df: DataFrame, keys: Sequence[str] = ("id",), order: str
 
     def summarize(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values(order, kind="stable")
-        vals = [v for v in _ints(pdf[value]) if v is not None]
-        nearest: dict[int, int] = {}
-        end = [0] * len(vals)
-        for i in range(len(vals) - 1, -1, -1):
-            v = vals[i]
-            later = [nearest[v + d] for d in reach if v + d in nearest]
-            end[i] = end[min(later)] if later else v
-            nearest[v] = i
+        vals = pdf[value].dropna().to_numpy(dtype=np.int64)
         head = {k: pdf[k].iloc[0] for k in keys}
         chunk = int(pdf[_CHUNK].iloc[0])
-        if not nearest:  # a chunk of null values still needs a row to carry its key's baseline
+        if len(vals) == 0:  # a chunk of null values still needs a row to carry its key's baseline
             return pd.DataFrame([{**head, _CHUNK: chunk, "_u": None, "_first": None, "_end": None}])
-        return pd.DataFrame([{**head, _CHUNK: chunk, "_u": u, "_first": i, "_end": end[i]}
-                             for u, i in nearest.items()])
+        ends = chain_ends(vals, next_within(vals, threshold))
+        firsts_u, firsts_i = np.unique(vals, return_index=True)
+        out = pd.DataFrame({"_u": firsts_u, "_first": firsts_i.astype(np.int64), "_end": ends[firsts_i]})
+        for k in keys:
+            out.insert(0, k, head[k])
+        out[_CHUNK] = chunk
+        return out[[*keys, _CHUNK, "_u", "_first", "_end"]]
 
     summaries = chunked.groupBy(*keys, _CHUNK).applyInPandas(summarize, summary_schema)
 

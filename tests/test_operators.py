@@ -219,3 +219,23 @@ def test_text_lines_and_keyed_units(spark, tmp_path):
     assert sorted(r.key for r in keyed_units(df, ["province", "city"]).collect()) == ["a", "a-b", "a-b"]
     counts = sorted(tuple(r) for r in tumbling_counts(df, ["province"], "ts_ms", 20000).collect())
     assert counts == [("a", 0, 2, 20000), ("a", 20000, 1, 40000)]
+
+
+def test_next_within_and_chain_ends_match_a_loop():
+    import random
+
+    import numpy as np
+
+    rng = random.Random(7)
+    for _ in range(50):
+        vals = np.array([rng.randint(-30, 30) for _ in range(rng.randint(1, 60))], dtype=np.int64)
+        nxt = running.next_within(vals, 10)
+        want = [next((j for j in range(i + 1, len(vals)) if abs(vals[j] - vals[i]) < 10), -1)
+                for i in range(len(vals))]
+        assert nxt.tolist() == want
+        ends = []
+        for i in range(len(vals)):
+            while want[i] >= 0:
+                i = want[i]
+            ends.append(int(vals[i]))
+        assert running.chain_ends(vals, nxt).tolist() == ends
