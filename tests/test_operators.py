@@ -43,6 +43,7 @@ def raw(spark, rows):
 
 
 def test_strict_sensor_parse_and_rejects(spark):
+    # made-up feed lines for the test, some deliberately malformed
     df = raw(spark, [("sensors", "a,1,2,9"), ("sensors", "a,1"), ("sensors", "a,x,2"),
                      ("sensors", "a, 5,2"), ("sensors", "a,99999999999999999999,2"),
                      ("sensors", "a,+7,-3"), ("sensors", "a,1,3000000000"), ("mystery", "a,1,2")])
@@ -54,6 +55,7 @@ def test_strict_sensor_parse_and_rejects(spark):
 
 
 def test_lenient_sensor_parse_uses_sentinel(spark):
+    # made-up feed lines for the test, some deliberately malformed
     df = raw(spark, [("sensors", "a,1,2,"), ("sensors", "a,1,2,9"), ("sensors", "a,1,"),
                      ("sensors", ""), ("sensors", "a,x,2"), ("sensors", ",,")])
     got = [(r.seq, r.id, r.ts_ms, r.vc, r.is_malformed)
@@ -63,6 +65,7 @@ def test_lenient_sensor_parse_uses_sentinel(spark):
 
 
 def test_parse_can_fail_on_malformed_lines(spark):
+    # made-up feed lines for the test; the second is deliberately short
     df = raw(spark, [("user_behavior", "1,2,3,pv,4"), ("user_behavior", "1,2,3,pv")])
     assert L.parse_feed(df, "user_behavior").count() == 1
     with pytest.raises(Exception):
@@ -181,6 +184,7 @@ def test_rising_level_alerts(spark, rows_per_chunk):
 
 
 def test_local_time_round_trip(spark):
+    # made-up device clock texts for the test, some deliberately invalid
     df = spark.createDataFrame([("2021-08-31 17:15:43",), (None,), ("2021-02-30 10:00:00",),
                                 ("2021-08-31 25:00:00",), ("2021/08/31 17:15:43",), ("2021-08-31 17:15",)],
                                "t string")
