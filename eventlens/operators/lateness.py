@@ -26,15 +26,25 @@ TOO_LATE = "too_late"
 
 
 def tag_lateness(df: DataFrame, time_col: str, window_size: int, delay: int, lateness: int = 0,
-                 order: str = "seq", rows_per_chunk: int = ROWS_PER_CHUNK) -> DataFrame:
+                 order: str = "seq", rows_per_chunk: int = ROWS_PER_CHUNK,
+                 copies_share_order: bool = False) -> DataFrame:
     """Add ``window_start``, ``window_end``, ``watermark`` and ``status``.
 
     ``time_col``, ``window_size``, ``delay`` and ``lateness`` share one unit. Rows sharing an
-    ``order`` value do not see each other, so exact copies get the same status.
+    ``order`` value do not see each other, so exact copies get the same status. With
+    ``copies_share_order`` (rows equal in ``order`` are copies) the scan runs over one row per order
+    value and the watermark is joined back, so a replayed row with a huge number of copies never
+    sits in one scan task; the join back is an equi-join that adaptive execution splits if skewed.
     """
     t = F.col(time_col)
-    tagged = prefix_aggregate(df, [], order, t, "max", "_seen", ties_exclusive=True,
-                              rows_per_chunk=rows_per_chunk).drop(_CHUNK)
+    if copies_share_order:
+        distinct = df.select(order, time_col).dropDuplicates([order])
+        seen = prefix_aggregate(distinct, [], order, t, "max", "_seen", ties_exclusive=True,
+                                rows_per_chunk=rows_per_chunk).select(order, "_seen")
+        tagged = df.join(seen, on=order, how="inner")
+    else:
+        tagged = prefix_aggregate(df, [], order, t, "max", "_seen", ties_exclusive=True,
+                                  rows_per_chunk=rows_per_chunk).drop(_CHUNK)
     start = window_start(t, window_size)
     end = start + F.lit(window_size)
     wm = F.col("_seen") - F.lit(delay)

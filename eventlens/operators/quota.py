@@ -5,8 +5,9 @@ limit pass on the main channel, the number equal to the limit raises one blackli
 channel, and later clicks of that day are suppressed. The local day is part of the key, so counts
 reset at local midnight and a late click counts on its own day.
 
-Numbering is a running count, so it uses the chunked prefix scan: a bot pair with a tenth of all
-clicks is split by arrival range instead of being numbered by one task.
+Numbering is a running count over distinct seqs (copies of a replayed click are counted first), so
+it uses the chunked prefix scan: a bot pair with a tenth of all clicks is split by arrival range,
+and a click replayed many times is one row in the scan.
 """
 
 from __future__ import annotations
@@ -26,29 +27,38 @@ def with_local_day(clicks: DataFrame, offset_s: int = DEFAULT_OFFSET_S) -> DataF
 
 
 def number_clicks(clicks: DataFrame, offset_s: int = DEFAULT_OFFSET_S,
-                  rows_per_chunk: int = ROWS_PER_CHUNK) -> DataFrame:
-    """Add ``local_day`` and ``click_count``: the click's number within its (user, ad, day)."""
-    days = with_local_day(clicks, offset_s)
-    numbered = prefix_aggregate(days, QUOTA_KEYS, "seq", F.lit(1), "count", "click_count",
-                                rows_per_chunk=rows_per_chunk)
-    return numbered.withColumn("click_count", F.col("click_count").cast("bigint")).drop(_CHUNK)
+                  rows_per_chunk: int = ROWS_PER_CHUNK, up_to: int | None = None) -> DataFrame:
+    """Rows ``seq, user_id, ad_id, local_day, click_count``: each click's number within its
+    (user, ad, local day) in seq order, copies of a replayed click numbered one after another.
+
+    Copies share a seq, so they are first counted per (user, ad, day, seq) before the shuffle; the
+    running count runs over distinct seqs (chunked, so a hot pair is split by arrival range), and
+    each seq's numbers are regenerated from its count. With ``up_to`` only numbers up to it are
+    produced, at most ``up_to`` rows per seq, so even a seq replayed a billion times stays small.
+    """
+    days = with_local_day(clicks.select("seq", "user_id", "ad_id", "ts_s"), offset_s)
+    per_seq = days.groupBy(*QUOTA_KEYS, "seq").agg(F.count(F.lit(1)).alias("_copies"))
+    scanned = prefix_aggregate(per_seq, QUOTA_KEYS, "seq", F.col("_copies"), "sum", "_through",
+                               rows_per_chunk=rows_per_chunk).drop(_CHUNK)
+    first = F.col("_through") - F.col("_copies") + 1
+    last = F.col("_through") if up_to is None else F.least(F.col("_through"), F.lit(up_to))
+    numbered = scanned.where(first <= last).select(
+        "seq", *QUOTA_KEYS, F.explode(F.sequence(first, last)).alias("click_count"))
+    return numbered.select("seq", "user_id", "ad_id", "local_day", F.col("click_count").cast("bigint"))
 
 
 def quota_channels(clicks: DataFrame, limit: int = DEFAULT_LIMIT, offset_s: int = DEFAULT_OFFSET_S,
                    rows_per_chunk: int = ROWS_PER_CHUNK) -> DataFrame:
     """All quota outputs in one table with a ``channel`` column: ``pass`` for clicks numbered
     below ``limit``, ``blacklist`` for the click numbered ``limit``; later clicks are dropped."""
-    numbered = number_clicks(clicks.select("seq", "user_id", "ad_id", "ts_s"), offset_s,
-                             rows_per_chunk)
-    kept = numbered.where(F.col("click_count") <= limit)
+    kept = number_clicks(clicks, offset_s, rows_per_chunk, up_to=limit)
     channel = F.when(F.col("click_count") < limit, F.lit("pass")).otherwise(F.lit("blacklist"))
     return kept.select(channel.alias("channel"), "seq", "user_id", "ad_id", "local_day", "click_count")
 
 
 def passed_clicks(clicks: DataFrame, limit: int = DEFAULT_LIMIT,
                   offset_s: int = DEFAULT_OFFSET_S) -> DataFrame:
-    ch = quota_channels(clicks, limit, offset_s)
-    return ch.where(F.col("channel") == "pass").drop("channel")
+    return number_clicks(clicks, offset_s, up_to=limit - 1)
 
 
 def blacklist_alerts(clicks: DataFrame, limit: int = DEFAULT_LIMIT,
@@ -61,11 +71,9 @@ def blacklist_alerts(clicks: DataFrame, limit: int = DEFAULT_LIMIT,
     days = with_local_day(clicks.select("seq", "user_id", "ad_id", "ts_s"), offset_s)
     heavy = days.groupBy(*QUOTA_KEYS).count().where(F.col("count") >= limit).drop("count")
     candidates = days.join(heavy, on=list(QUOTA_KEYS), how="left_semi")
-    numbered = prefix_aggregate(candidates, QUOTA_KEYS, "seq", F.lit(1), "count", "click_count")
+    numbered = number_clicks(candidates.drop("local_day"), offset_s, up_to=limit)
     alerts = numbered.where(F.col("click_count") == limit)
-    return alerts.select("user_id", "ad_id", "local_day",
-                         F.col("click_count").cast("bigint").alias("click_count"),
-                         F.col("seq").alias("alert_seq"))
+    return alerts.select("user_id", "ad_id", "local_day", "click_count", F.col("seq").alias("alert_seq"))
 
 
 def daily_summary(clicks: DataFrame, limit: int = DEFAULT_LIMIT,

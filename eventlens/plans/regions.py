@@ -53,7 +53,9 @@ def province_window_rollup(spark: SparkSession, data_dir: str, size_ms: int = RE
 
 def tagged_region_events(spark: SparkSession, data_dir: str, size_ms: int = REGION_WINDOW_MS,
                          delay_ms: int = DELAY_MS) -> DataFrame:
-    return lateness.tag_lateness(region_events(spark, data_dir), "ts_ms", size_ms, delay_ms, 0)
+    # rows sharing a seq are replayed copies: scan one row per seq
+    return lateness.tag_lateness(region_events(spark, data_dir), "ts_ms", size_ms, delay_ms, 0,
+                                 copies_share_order=True)
 
 
 def route_late_region_events(spark: SparkSession, data_dir: str) -> DataFrame:

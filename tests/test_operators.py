@@ -243,3 +243,11 @@ def test_next_within_and_chain_ends_match_a_loop():
                 i = want[i]
             ends.append(int(vals[i]))
         assert running.chain_ends(vals, nxt).tolist() == ends
+
+
+def test_copies_share_a_status_when_scanned_once(spark):
+    rows = [(1, 1000), (2, 30000), (3, 1500), (3, 1500), (3, 1500), (4, 40000)]
+    df = spark.createDataFrame(rows, "seq bigint, ts_ms bigint")
+    tagged = lateness.tag_lateness(df, "ts_ms", 20000, 1000, 0, copies_share_order=True)
+    assert sorted((r.seq, r.status) for r in tagged.collect()) == [
+        (1, "on_time"), (2, "on_time"), (3, "too_late"), (3, "too_late"), (3, "too_late"), (4, "on_time")]
