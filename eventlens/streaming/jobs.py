@@ -117,7 +117,8 @@ def sensor_window_counts_stream(readings: DataFrame, delay: str = "2 seconds") -
 
 def start_page_views_hourly(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
                             available_now: bool = True) -> StreamingQuery:
-    """Closed hours are appended once the watermark (highest event time - 5 s) passes them."""
+    """Hourly page views; closed hours are appended once the watermark (highest event time - 5 s)
+    passes them."""
     return _start(page_views_hourly_stream(read_landing(spark, landing_dir, "behavior_log")),
                   out_dir, checkpoint_dir, available_now=available_now)
 
@@ -190,7 +191,8 @@ def token_counts_by_arrival_stream(lines: DataFrame, size_ms: int = 10000) -> Da
 
 def start_token_counts_by_arrival(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
                                   size_ms: int = 10000, available_now: bool = False) -> StreamingQuery:
-    """Runs continuously by default, so window timers fire on the clock."""
+    """Token counts per 10 s processing-time window; runs continuously by default, so window timers
+    fire on the clock."""
     use_rocksdb_state(spark)
     lines = read_landing(spark, landing_dir, "token_lines")
     return _start(token_counts_by_arrival_stream(lines, size_ms), out_dir, checkpoint_dir,
@@ -212,7 +214,8 @@ def click_quota_stream(clicks: DataFrame, limit: int = 100, delay: str = "3 hour
 
 def start_click_quota(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
                       limit: int = 100, delay: str = "3 hours", available_now: bool = True) -> StreamingQuery:
-    """Run the quota job; rows land in ``out_dir`` partitioned by ``channel``."""
+    """Daily click quota on a click stream: passed clicks and blacklist alerts land in ``out_dir``,
+    one folder per ``channel``; each (user, ad, day) count is freed after its local day."""
     rows = click_quota_stream(read_landing(spark, landing_dir, "ad_click_log"), limit, delay)
     w = (rows.writeStream.format("parquet").outputMode("append").partitionBy("channel")
          .option("path", out_dir).option("checkpointLocation", checkpoint_dir))
