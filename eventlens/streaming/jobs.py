@@ -19,6 +19,11 @@ from eventlens.streaming import processors as P
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+# Files per micro-batch for every landing folder; None takes all files present. Bounding it bounds
+# the rows a stateful processor sorts per key and batch. Files are taken oldest first, so with a
+# bound the producer must land files in arrival (seq) order for the per-key running rules.
+MAX_FILES_PER_TRIGGER: int | None = None
+
 
 def use_rocksdb_state(spark: SparkSession) -> None:
     """Stateful processors need the RocksDB state store; set it before a stateful query starts."""
@@ -31,6 +36,7 @@ def read_landing(spark: SparkSession, landing_dir: str, table: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream a landing folder of Parquet files holding rows of ``table`` (schema fixed)."""
     reader = spark.readStream.schema(SCHEMAS[table])
+    max_files_per_trigger = max_files_per_trigger or MAX_FILES_PER_TRIGGER
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(landing_dir)
