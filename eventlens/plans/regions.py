@@ -107,3 +107,13 @@ DEDUP_REGION_EVENT_REPLAYS_SQL = "SELECT DISTINCT seq, province, city, ts_ms FRO
 TOO_LATE_REGION_EVENTS_SQL = f"""
 SELECT seq, province, city, ts_ms FROM ({ROUTE_LATE_REGION_EVENTS_SQL}) WHERE status = 'too_late'
 """
+
+# Events per 20 s window not behind the 1 s disorder allowance when they arrived: the least a
+# stream with that allowance must count for the window.
+REGION_WINDOW_TOTALS_NOT_LATE_SQL = """
+SELECT ts_ms - ts_ms % 20000 AS window_start_ms,
+       CAST(sum(CASE WHEN m IS NULL OR m < ts_ms - ts_ms % 20000 + 20000 + 1000 THEN 1 ELSE 0 END) AS BIGINT) AS not_late
+FROM (SELECT ts_ms, max(ts_ms) OVER (ORDER BY seq RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS m
+      FROM region_events)
+GROUP BY 1
+"""

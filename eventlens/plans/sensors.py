@@ -390,3 +390,11 @@ FROM sensor_readings
 TOO_LATE_READINGS_SQL = f"SELECT seq, id, ts_ms, vc, arrival_time, reported_at FROM ({_TAGGED}) WHERE status = 'too_late'"
 
 LEVEL_ECHO_SQL = "SELECT seq, id, vc, epoch_us(arrival_time) // 1000 AS at_ms FROM sensor_readings"
+
+# On-time readings per sensor and 5 s window (window_start_s): the least a stream with a 2 s
+# disorder allowance must count for the window.
+SENSOR_WINDOW_COUNTS_ON_TIME_SQL = f"""
+SELECT id, (e - 5000) // 1000 AS window_start_s,
+       CAST(sum(CASE WHEN status = 'on_time' THEN 1 ELSE 0 END) AS BIGINT) AS not_late
+FROM ({_TAGGED}) GROUP BY 1, 2
+"""
