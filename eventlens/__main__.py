@@ -1,10 +1,12 @@
 """Command line.
 
     python -m eventlens list
-    python -m eventlens <job> <data_dir> <out_dir>
+    python -m eventlens <job> <data_dir> <out_dir> [--fail-on-malformed]
     python -m eventlens stream <job> <landing_dir> <out_dir> <checkpoint_dir> [--available-now]
 
-A batch job reads ``<table>.parquet`` under ``data_dir`` and writes its tables under ``out_dir``.
+A batch job reads ``<table>.parquet`` under ``data_dir`` and writes its tables under ``out_dir``;
+``--fail-on-malformed`` makes ``line_ingest`` fail on the first rejected line instead of
+quarantining it.
 A streaming job reads files landing in ``landing_dir`` and runs until stopped, or with
 ``--available-now`` until the files present have been processed.
 """
@@ -40,11 +42,15 @@ def main(argv: list[str]) -> int:
         else:
             query.awaitTermination()
         return 0
-    if len(argv) == 3 and argv[0] in JOBS:
+    strict = argv[3:] == ["--fail-on-malformed"] and argv[:1] == ["line_ingest"]
+    if (len(argv) == 3 or strict) and argv[0] in JOBS:
         from pyspark.sql import SparkSession
 
         spark = SparkSession.builder.appName(f"eventlens-{argv[0]}").getOrCreate()
-        JOBS[argv[0]](spark, argv[1], argv[2])
+        if strict:
+            JOBS[argv[0]](spark, argv[1], argv[2], fail_on_malformed=True)
+        else:
+            JOBS[argv[0]](spark, argv[1], argv[2])
         return 0
     print(__doc__)
     return 2
