@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.operators.scan import ROWS_PER_CHUNK, _CHUNK, prefix_aggregate
+from eventlens.operators.scan import ROWS_PER_CHUNK, _CHUNK, chunk_span, prefix_aggregate
 
 DEFAULT_DELAY_MS = 5000
 
@@ -30,16 +30,17 @@ def rising_alerts(readings: DataFrame, keys: Sequence[str] = ("id",), order: str
     """
     keys = list(keys)
     r = readings.where(F.col(value).isNotNull()).select(*keys, order, value, at)
+    # one chunk width for both scans, sized from the input (not from the first scan's output)
+    span = chunk_span(r, order, rows_per_chunk)
     r = prefix_aggregate(r, keys, order, F.col(value), "last", "_prev", inclusive=False,
-                         rows_per_chunk=rows_per_chunk).drop(_CHUNK)
+                         span=span).drop(_CHUNK)
     v, prev = F.col(value), F.col("_prev")
     r = (r.withColumn("_rise", prev.isNotNull() & (v > prev))
          .withColumn("_nonrise", prev.isNotNull() & (v <= prev))
          .withColumn("due_ms", F.col(at) + F.lit(delay_ms)))
     if cancel:
         r = prefix_aggregate(r, keys, order, F.when(F.col("_nonrise"), F.col(at)), "min",
-                             "_next_cancel", inclusive=False, descending=True,
-                             rows_per_chunk=rows_per_chunk).drop(_CHUNK)
+                             "_next_cancel", inclusive=False, descending=True, span=span).drop(_CHUNK)
         fired = F.col("_next_cancel").isNull() | (F.col("_next_cancel") >= F.col("due_ms"))
     else:
         fired = F.lit(True)
