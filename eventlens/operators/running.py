@@ -257,7 +257,8 @@ def baseline_deviation(df: DataFrame, keys: Sequence[str] = ("id",), order: str
     parallel in three steps, and a hot key is spread over as many tasks as it has chunks:
 
     1. per chunk, for each distinct value at its first position in the chunk, the baseline the
-       chunk ends with if that reading is the first one accepted (one backward pass);
+       chunk ends with if that reading is the first one accepted (vectorised: the next reading
+       within ``threshold`` of each reading by ``searchsorted``, chain ends by pointer jumping);
     2. per key, the entering baseline of each chunk, by walking these per-value summaries in chunk
        order (integer values within ``threshold`` of the entering baseline are looked up);
     3. per chunk, the recurrence over its rows from its entering baseline.
