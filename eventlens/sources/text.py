@@ -30,7 +30,7 @@ def stream_lines(spark: SparkSession, landing_dir: str, source: str | None = Non
 
 
 def with_file_order(lines: DataFrame) -> DataFrame:
-    """Add ``file`` and ``seq``: the file path and a 64-bit order that is stable across re-reads
-    of unchanged files (file order, then position of the line within the file's splits)."""
+    """Add ``file`` and ``seq``: the file path and a 64-bit order (split index, then position in
+    the split) that repeats on re-reads as long as the files and the split size stay the same."""
     return (lines.withColumn("file", F.input_file_name())
             .withColumn("seq", F.monotonically_increasing_id()))
