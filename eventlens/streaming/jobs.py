@@ -213,15 +213,16 @@ def click_quota_stream(clicks: DataFrame, limit: int = 100, delay: str = "3 hour
     passes the day's end."""
     c = (with_event_time(clicks.withColumn("local_day", local_day("ts_s")), "ts_s", "s", delay)
          .select("seq", "user_id", "ad_id", "local_day", "event_time"))
-    return c.groupBy("user_id", "ad_id", "local_day").applyInPandasWithState(
-        P.click_quota_state_fn(limit), outputStructType=P.CLICK_QUOTA_SCHEMA,
-        stateStructType=P.CLICK_QUOTA_STATE_SCHEMA, outputMode="append", timeoutConf="EventTimeTimeout")
+    return c.groupBy("user_id", "ad_id", "local_day").transformWithState(
+        statefulProcessor=P.ClickQuotaProcessor(limit=limit), outputStructType=P.CLICK_QUOTA_SCHEMA,
+        outputMode="Append", timeMode="EventTime")
 
 
 def start_click_quota(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
                       limit: int = 100, delay: str = "3 hours", available_now: bool = True) -> StreamingQuery:
     """Daily click quota on a click stream: passed clicks and blacklist alerts land in ``out_dir``,
     one folder per ``channel``; each (user, ad, day) count is freed after its local day."""
+    use_rocksdb_state(spark)
     rows = click_quota_stream(read_landing(spark, landing_dir, "ad_click_log"), limit, delay)
     w = (rows.writeStream.format("parquet").outputMode("append").partitionBy("channel")
          .option("path", out_dir).option("checkpointLocation", checkpoint_dir))

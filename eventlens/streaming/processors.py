@@ -8,9 +8,11 @@ micro-batches arrive in ``seq`` order (a later batch never holds an earlier ``se
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark.sql import Row
 from pyspark.sql.streaming.stateful_processor import (
     ExpiredTimerInfo,
     StatefulProcessor,
@@ -93,44 +95,46 @@ class SensorRunningProcessor(StatefulProcessor):
 CLICK_QUOTA_SCHEMA = "channel string, seq bigint, user_id bigint, ad_id bigint, local_day date, click_count bigint"
 
 
-CLICK_QUOTA_STATE_SCHEMA = "n bigint"
+class ClickQuotaProcessor(StatefulProcessor):
+    """Daily click quota per (user, ad, local day) for the row-based ``transformWithState``.
 
+    The state is one count. The first click of a key registers an event-time timer at the end of
+    its local day; when the watermark passes it the count is cleared, so state never outlives the
+    day plus the allowed disorder. Rows are handled as plain rows (no pandas frame per key), which
+    keeps the per-key cost low for the many small (user, ad, day) groups of a click log.
+    """
 
-def click_quota_state_fn(limit: int = 100, offset_s: int = 8 * 3600):
-    """Daily click quota per (user, ad, local day) for ``applyInPandasWithState``.
+    def __init__(self, limit: int = 100, offset_s: int = 8 * 3600) -> None:
+        self.limit = limit
+        self.offset_ms = offset_s * 1000
 
-    The state is one count, carried in the Arrow batch with the key's rows (no per-key round trip
-    to the state store). The state times out on event time at the end of the key's local day, so
-    it never outlives the day plus the allowed disorder.
-    """
-    offset_ms = offset_s * 1000
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.count = handle.getValueState("count", "n bigint")
 
-    def fn(key, pdfs, state):
+    def handleInputRows(self, key, rows, timerValues: TimerValues) -> Iterator[Row]:
         user_id, ad_id, day = key
-        if state.hasTimedOut:
-            state.remove()
-            return
-        n = state.get[0] if state.exists else 0
-        seqs = sorted(s for pdf in pdfs for s in pdf["seq"].tolist())
-        out = []
-        if n < limit:
-            for seq in seqs:
-                n += 1
-                if n < limit:
-                    out.append(("pass", seq, n))
-                elif n == limit:
-                    out.append(("blacklist", seq, n))
-                    break
-        n = max(n, (state.get[0] if state.exists else 0) + len(seqs))
-        state.update((n,))
-        day_end_ms = (pd.Timestamp(day).value // 1_000_000) + 86_400_000 - offset_ms
-        state.setTimeoutTimestamp(max(int(day_end_ms), state.getCurrentWatermarkMs() + 1))
-        if out:
-            ch, seqs, counts = zip(*out)
-            yield pd.DataFrame({"channel": list(ch), "seq": list(seqs), "user_id": user_id, "ad_id": ad_id,
-                                "local_day": day, "click_count": list(counts)})
+        seqs = sorted(r.seq for r in rows)
+        n = self.count.get()[0] if self.count.exists() else 0
+        if n == 0:
+            day_ms = (day - dt.date(1970, 1, 1)).days * 86_400_000
+            self.handle.registerTimer(day_ms + 86_400_000 - self.offset_ms)
+        for seq in seqs:
+            n += 1
+            if n < self.limit:
+                yield Row(channel="pass", seq=seq, user_id=user_id, ad_id=ad_id, local_day=day, click_count=n)
+            elif n == self.limit:
+                yield Row(channel="blacklist", seq=seq, user_id=user_id, ad_id=ad_id, local_day=day,
+                          click_count=n)
+        self.count.update((n,))
 
-    return fn
+    def handleExpiredTimer(self, key, timerValues: TimerValues,
+                           expiredTimerInfo: ExpiredTimerInfo) -> Iterator[Row]:
+        self.count.clear()
+        return iter([])
+
+    def close(self) -> None:
+        pass
 
 
 RISING_ALERT_SCHEMA = "kind string, id string, seq bigint, vc int, at_ms bigint"
