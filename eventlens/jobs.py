@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -72,11 +73,18 @@ def rising_alerts(spark: SparkSession, data_dir: str, out_dir: str) -> None:
 
 
 def line_ingest(spark: SparkSession, data_dir: str, out_dir: str, fail_on_malformed: bool = False) -> None:
-    """Four typed tables from the raw feeds and the quarantine of rejected lines."""
-    lines = raw_lines(spark, data_dir)
-    for feed in L.FEEDS:
-        sinks.write_table(L.parse_feed(lines, feed, fail_on_malformed), f"{out_dir}/{feed}")
-    sinks.write_table(L.line_rejects(lines), f"{out_dir}/line_rejects")
+    """Four typed tables from the raw feeds and the quarantine of rejected lines.
+
+    The line table is kept on the executors' disks for the five writes, so the source is scanned
+    once; blocks lost with an executor are recomputed from the source.
+    """
+    lines = raw_lines(spark, data_dir).persist(StorageLevel.DISK_ONLY)
+    try:
+        for feed in L.FEEDS:
+            sinks.write_table(L.parse_feed(lines, feed, fail_on_malformed), f"{out_dir}/{feed}")
+        sinks.write_table(L.line_rejects(lines), f"{out_dir}/line_rejects")
+    finally:
+        lines.unpersist()
 
 
 def sensor_lines_lenient(spark: SparkSession, data_dir: str, out_dir: str) -> None:
