@@ -31,3 +31,14 @@ def test_written_channels_match_queries(spark, sf001, out_dir):
     side = spark.read.parquet(f"{out_dir}/l/too_late_readings")
     assert counts.exceptAll(sensors.sensor_windows_with_late_data(spark, sf001)).count() == 0
     assert counts.agg(F.sum("readings")).first()[0] + side.count() == sensors.readings(spark, sf001).count()
+
+
+def test_command_line_runs_jobs_and_fails_on_malformed_lines(spark, sf001, out_dir):
+    from eventlens.__main__ import main
+
+    assert main(["list"]) == 0
+    assert main(["region_window_totals", sf001, f"{out_dir}/cli"]) == 0
+    assert spark.read.parquet(f"{out_dir}/cli/region_window_totals").count() > 0
+    with pytest.raises(Exception):
+        main(["line_ingest", sf001, f"{out_dir}/cli-strict", "--fail-on-malformed"])
+    assert main(["no_such_job", sf001, out_dir]) == 2
