@@ -182,6 +182,51 @@ def start_sensor_window_revisions(spark: SparkSession, landing_dir: str, out_dir
     return w.start()
 
 
+def region_window_counts_stream(events: DataFrame, delay: str = "1 second") -> DataFrame:
+    ev = with_event_time(events, "ts_ms", "ms", delay)
+    counts = ev.groupBy("province", "city", F.window("event_time", "20 seconds")).agg(
+        F.count(F.lit(1)).alias("events"))
+    return counts.select("province", "city", *_window_cols("20 seconds"), "events")
+
+
+def start_region_window_counts(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
+                               available_now: bool = True) -> StreamingQuery:
+    """20 s place-event counts per province and city, appended once the watermark (highest event
+    time - 1 s) passes the window."""
+    return _start(region_window_counts_stream(read_landing(spark, landing_dir, "region_events")),
+                  out_dir, checkpoint_dir, available_now=available_now)
+
+
+def ad_clicks_per_window_stream(clicks: DataFrame, delay: str = "20 seconds") -> DataFrame:
+    c = with_event_time(clicks, "ts_s", "s", delay)
+    agg = c.groupBy("user_id", "ad_id", F.window("event_time", "12000 seconds")).agg(
+        F.count(F.lit(1)).alias("clicks"),
+        F.min_by(F.struct("province", "city", "ts_s"), F.col("seq")).alias("_first"))
+    return agg.select("user_id", "ad_id", *_window_cols("12000 seconds"), "clicks",
+                      F.col("_first.province").alias("first_province"), F.col("_first.city").alias("first_city"),
+                      F.col("_first.ts_s").alias("first_ts_s"))
+
+
+def start_ad_clicks_per_window(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
+                               available_now: bool = True) -> StreamingQuery:
+    """Clicks per (user, ad) per 12,000 s window with the first-arrived click's details, appended
+    once the watermark (highest event time - 20 s) passes the window."""
+    return _start(ad_clicks_per_window_stream(read_landing(spark, landing_dir, "ad_click_log")),
+                  out_dir, checkpoint_dir, available_now=available_now)
+
+
+def start_sensor_batches_by_arrival(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
+                                    size_ms: int = 6000, available_now: bool = False) -> StreamingQuery:
+    """Per sensor and 6 s processing-time window: the marker and the window's reading seqs, emitted
+    by a timer at the window's end; runs continuously by default so the timers fire."""
+    use_rocksdb_state(spark)
+    r = read_landing(spark, landing_dir, "sensor_readings").select("seq", "id")
+    rows = r.groupBy("id").transformWithStateInPandas(
+        statefulProcessor=P.SensorBatchProcessor(size_ms), outputStructType=P.SENSOR_BATCH_SCHEMA,
+        outputMode="Append", timeMode="ProcessingTime")
+    return _start(rows, out_dir, checkpoint_dir, available_now=available_now)
+
+
 # ---- processing-time windows ----------------------------------------------------------------
 
 def token_counts_by_arrival_stream(lines: DataFrame, size_ms: int = 10000) -> DataFrame:
@@ -311,6 +356,9 @@ STREAM_JOBS = {
     "distinct_levels": start_distinct_levels,
     "page_views_hourly": start_page_views_hourly,
     "region_window_totals": start_region_window_totals,
+    "region_window_counts": start_region_window_counts,
+    "ad_clicks_per_window": start_ad_clicks_per_window,
+    "sensor_batches_by_arrival": start_sensor_batches_by_arrival,
     "sensor_window_counts": start_sensor_window_counts,
     "route_late_readings": start_route_late_readings,
     "sensor_window_revisions": start_sensor_window_revisions,

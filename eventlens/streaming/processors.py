@@ -315,3 +315,48 @@ class DistinctLevelsProcessor(StatefulProcessor):
 
     def close(self) -> None:
         pass
+
+
+SENSOR_BATCH_SCHEMA = "id string, window_start_ms bigint, window_end_ms bigint, marker string, seqs array<bigint>"
+
+
+class SensorBatchProcessor(StatefulProcessor):
+    """Per sensor and processing-time window: collect the readings' seqs and, when a timer at the
+    window's end fires, emit one row with the marker (main channel) and the seqs (warning channel)."""
+
+    def __init__(self, size_ms: int = 6000, marker: str = "sss") -> None:
+        self.size_ms = size_ms
+        self.marker = marker
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.window = handle.getValueState("window", "start bigint")
+        self.seqs = handle.getListState("seqs", "seq bigint")
+
+    def _emit(self, sensor, start) -> pd.DataFrame:
+        seqs = sorted(s[0] for s in self.seqs.get()) if self.seqs.exists() else []
+        self.seqs.clear()
+        self.window.clear()
+        return pd.DataFrame({"id": [sensor], "window_start_ms": [start], "window_end_ms": [start + self.size_ms],
+                             "marker": [self.marker], "seqs": [seqs]})
+
+    def handleInputRows(self, key, rows, timerValues: TimerValues) -> Iterator[pd.DataFrame]:
+        (sensor,) = key
+        now = timerValues.getCurrentProcessingTimeInMs()
+        start = now - now % self.size_ms
+        if self.window.exists() and self.window.get()[0] != start:
+            old = self.window.get()[0]
+            self.handle.deleteTimer(old + self.size_ms)
+            yield self._emit(sensor, old)
+        self.window.update((start,))
+        self.seqs.appendList([(int(s),) for pdf in rows for s in pdf["seq"].tolist()])
+        self.handle.registerTimer(start + self.size_ms)
+
+    def handleExpiredTimer(self, key, timerValues: TimerValues,
+                           expiredTimerInfo: ExpiredTimerInfo) -> Iterator[pd.DataFrame]:
+        (sensor,) = key
+        if self.window.exists():
+            yield self._emit(sensor, self.window.get()[0])
+
+    def close(self) -> None:
+        pass
