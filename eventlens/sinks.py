@@ -3,6 +3,10 @@
 A job that produces a main output and side outputs computes them as one DataFrame with a
 ``channel`` column and writes it once with ``partitionBy("channel")``: each channel lands in its
 own folder (``<table>/channel=<name>``) and the shared work runs a single time.
+
+Writers never remove data: a table that already exists makes the write fail, and a micro-batch
+folder that was already committed (it holds ``_SUCCESS``) is left as it is when the batch is
+replayed after a restart.
 """
 
 from __future__ import annotations
@@ -11,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def write_table(df: DataFrame, path: str, mode: str = "overwrite",
+def write_table(df: DataFrame, path: str, mode: str = "errorifexists",
                 partition_by: list[str] | None = None) -> None:
     w = df.write.mode(mode)
     if partition_by:
@@ -19,7 +23,7 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite",
     w.parquet(path)
 
 
-def write_channels(df: DataFrame, path: str, channel: str = "channel", mode: str = "overwrite") -> None:
+def write_channels(df: DataFrame, path: str, channel: str = "channel", mode: str = "errorifexists") -> None:
     """Write each value of ``channel`` to its own folder under ``path`` in one pass."""
     write_table(df, path, mode, partition_by=[channel])
 
@@ -27,3 +31,17 @@ def write_channels(df: DataFrame, path: str, channel: str = "channel", mode: str
 def labelled(df: DataFrame, label: str, channel: str = "channel") -> DataFrame:
     """Tag every row with a channel label (for tables that feed a shared channel sink)."""
     return df.withColumn(channel, F.lit(label))
+
+
+def committed(df: DataFrame, path: str) -> bool:
+    """Whether a Spark write to ``path`` has completed (its ``_SUCCESS`` marker exists)."""
+    jvm = df.sparkSession.sparkContext._jvm
+    marker = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/_SUCCESS")
+    fs = marker.getFileSystem(df.sparkSession.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(marker))
+
+
+def write_batch_once(df: DataFrame, path: str) -> None:
+    """Write one micro-batch's rows to ``path`` unless an earlier attempt already committed them."""
+    if not committed(df, path):
+        df.write.mode("errorifexists").parquet(path)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from eventlens import sinks
 from eventlens.functions.times import local_day, with_event_time
 from eventlens.sources import lines as L
 from eventlens.sources.tables import SCHEMAS
@@ -166,15 +167,15 @@ def start_sensor_window_revisions(spark: SparkSession, landing_dir: str, out_dir
                                   available_now: bool = True) -> StreamingQuery:
     """5 s window counts in update mode, kept open ``delay + lateness`` behind the highest event
     time: every micro-batch that changes a window writes a new revision of it to
-    ``<out>/batch_id=<n>`` (overwritten if the batch is replayed), so the latest revision of a
-    window is its corrected count."""
+    ``<out>/batch_id=<n>`` (written once, also when the batch is replayed), so the latest revision
+    of a window is its corrected count."""
     r = with_event_time(read_landing(spark, landing_dir, "sensor_readings"), "ts_ms", "ms",
                         f"{delay_ms + lateness_ms} milliseconds")
     counts = r.groupBy("id", F.window("event_time", "5 seconds")).agg(F.count(F.lit(1)).alias("count"))
     counts = counts.select("id", *_window_cols("5 seconds"), "count")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}")
+        sinks.write_batch_once(batch, f"{out_dir}/batch_id={batch_id}")
 
     w = (counts.writeStream.outputMode("update").foreachBatch(write_batch)
          .option("checkpointLocation", checkpoint_dir))
@@ -314,8 +315,8 @@ def start_line_ingest(spark: SparkSession, landing_dir: str, out_dir: str, check
                       available_now: bool = True) -> StreamingQuery:
     """Parse a landing folder of raw lines into four typed tables and a quarantine.
 
-    Each micro-batch is persisted once and written to ``<table>/batch_id=<n>`` with overwrite, so
-    a batch replayed after a failure replaces its own output instead of adding to it.
+    Each micro-batch is persisted once and written to ``<table>/batch_id=<n>``; a batch replayed
+    after a restart skips the folders it already committed, so nothing is written twice.
     """
     lines = read_landing(spark, landing_dir, "raw_lines")
 
@@ -323,9 +324,8 @@ def start_line_ingest(spark: SparkSession, landing_dir: str, out_dir: str, check
         batch = batch.persist()
         try:
             for feed, table in INGEST_TABLES.items():
-                L.parse_feed(batch, feed).write.mode("overwrite").parquet(
-                    f"{out_dir}/{table}/batch_id={batch_id}")
-            L.line_rejects(batch).write.mode("overwrite").parquet(f"{out_dir}/rejects/batch_id={batch_id}")
+                sinks.write_batch_once(L.parse_feed(batch, feed), f"{out_dir}/{table}/batch_id={batch_id}")
+            sinks.write_batch_once(L.line_rejects(batch), f"{out_dir}/rejects/batch_id={batch_id}")
         finally:
             batch.unpersist()
 

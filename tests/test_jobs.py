@@ -42,3 +42,16 @@ def test_command_line_runs_jobs_and_fails_on_malformed_lines(spark, sf001, out_d
     with pytest.raises(Exception):
         main(["line_ingest", sf001, f"{out_dir}/cli-strict", "--fail-on-malformed"])
     assert main(["no_such_job", sf001, out_dir]) == 2
+
+
+def test_writers_never_remove_existing_output(spark, out_dir):
+    from eventlens import sinks
+
+    df = spark.range(3)
+    sinks.write_table(df, f"{out_dir}/once")
+    with pytest.raises(Exception):
+        sinks.write_table(spark.range(5), f"{out_dir}/once")
+    assert spark.read.parquet(f"{out_dir}/once").count() == 3
+    sinks.write_batch_once(df, f"{out_dir}/batch_id=0")
+    sinks.write_batch_once(spark.range(7), f"{out_dir}/batch_id=0")  # a replayed batch is skipped
+    assert spark.read.parquet(f"{out_dir}/batch_id=0").count() == 3
