@@ -70,3 +70,19 @@ def test_click_quota_stream_equals_batch(spark, tmp_path):
     got = spark.read.parquet(out).select("channel", "seq", "user_id", "ad_id", "local_day", "click_count")
     want = quota.quota_channels(clicks, limit=100)
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_stream_lines_keeps_lines_and_stamps_arrival(spark, tmp_path):
+    from eventlens.sources.text import stream_lines
+
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    # made-up sensor feed lines for the test, one of them blank
+    (landing / "part-0.txt").write_text("ws-1,1000,5\n\nws-1,1500,7\n")
+    lines = stream_lines(spark, str(landing), source="sensors")
+    q = (lines.writeStream.format("parquet").option("path", str(tmp_path / "out"))
+         .option("checkpointLocation", str(tmp_path / "ckpt")).trigger(availableNow=True).start())
+    J.run_to_end(q)
+    got = spark.read.parquet(str(tmp_path / "out"))
+    assert sorted(r.line for r in got.collect()) == ["", "ws-1,1000,5", "ws-1,1500,7"]
+    assert got.where(F.col("arrival_time").isNull() | (F.col("source") != "sensors")).count() == 0
