@@ -43,3 +43,19 @@ def test_page_view_filter_and_columns_reach_the_scan(spark, sf001):
 def test_top_n_is_limited_before_the_shuffle(spark, sf001):
     plan = plan_of(traffic.top_items_hourly(spark, sf001))
     assert "WindowGroupLimit" in plan
+
+
+def test_global_watermark_scan_is_partitioned_by_arrival_chunk(spark, sf001):
+    """The late-data scan has no key, yet its rows are shuffled by arrival chunk; only the small
+    per-chunk carry table is broadcast."""
+    plan = plan_of(sensors.route_late_readings(spark, sf001))
+    assert "hashpartitioning(_chunk" in plan
+    assert "BroadcastExchange" in plan
+
+
+def test_running_rules_partition_by_key_and_chunk(spark, sf001):
+    """Rows of a running rule are shuffled by (key, arrival chunk), so a hot key spans many tasks."""
+    import re
+
+    plan = plan_of(sensors.running_level_sum(spark, sf001))
+    assert re.search(r"Exchange hashpartitioning\(id#\d+, _chunk#\d+L", plan)
