@@ -45,3 +45,15 @@ def write_batch_once(df: DataFrame, path: str) -> None:
     """Write one micro-batch's rows to ``path`` unless an earlier attempt already committed them."""
     if not committed(df, path):
         df.write.mode("errorifexists").parquet(path)
+
+
+def preview(df: DataFrame, n: int = 20, label: str | None = None):
+    """Print a labelled preview of a result: ``show`` for a table; for a stream, a console sink that
+    prints every micro-batch (returns the running query, which the caller stops)."""
+    if label:
+        df = labelled(df, label)
+    if df.isStreaming:
+        return (df.writeStream.format("console").option("numRows", n).option("truncate", False)
+                .outputMode("append").start())
+    df.show(n, truncate=False)
+    return None

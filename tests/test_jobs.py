@@ -55,3 +55,11 @@ def test_writers_never_remove_existing_output(spark, out_dir):
     sinks.write_batch_once(df, f"{out_dir}/batch_id=0")
     sinks.write_batch_once(spark.range(7), f"{out_dir}/batch_id=0")  # a replayed batch is skipped
     assert spark.read.parquet(f"{out_dir}/batch_id=0").count() == 3
+
+
+def test_preview_prints_a_labelled_table(spark, capsys):
+    from eventlens import sinks
+
+    sinks.preview(spark.createDataFrame([(1, "a")], "n int, s string"), label="main")
+    out = capsys.readouterr().out
+    assert "channel" in out and "main" in out
