@@ -21,7 +21,7 @@ from eventlens.llm.stored import broadcast_up_to, stored
 MOST = 3
 SEED = 20
 RANGE_ROWS = 10_000
-WORD = r"[^\x20\x09-\x0D]+"
+SPACES, GAP = " \t\n\v\f\r", r"[\x20\x09-\x0D]+"
 
 
 def source_targets(sources: DataFrame, most: int = MOST) -> DataFrame:
@@ -47,8 +47,9 @@ def mix_sources(docs: DataFrame, weight: Column | None = None, seed: int = SEED)
     """
     weight = F.lit(1.0) if weight is None else weight.cast("double")
     unit = (F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 11) + 0.5) / float(1 << 53)
+    text = F.btrim("text", F.lit(SPACES))
     rows = stored(docs.select(
-        "doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
+        "doc_id", "source", F.when(text != "", F.size(F.split(text, GAP))).otherwise(0).cast("long").alias("size"),
         F.when(weight > 0, -F.log(unit) / weight).otherwise(F.lit(float("inf"))).alias("key")), "sizes")
 
     sources = rows.groupBy("source").agg(F.sum("size").alias("source_size"), F.ceil(F.count(F.lit(1)) / RANGE_ROWS).alias("ranges"))

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventlens.llm.stored import stored
+
 SPACES = " \t\n\v\f\r"
 GAP = r"[\x20\x09-\x0D]+"
 
@@ -46,7 +48,7 @@ def quality_ledger(docs: DataFrame) -> DataFrame:
     ``n_words``, ``word_chars`` (characters in words), ``n_symbols``, ``n_lines`` (lines with a
     word), ``n_dup_lines`` (those equal to an earlier line), ``n_repeat_words`` (words in three-word
     windows that the text has at least twice) and ``failed``, bit i for rule i. A null text has no
-    words. Everything is computed inside the row, so no text is shuffled.
+    words. Everything is computed inside the row, so no text is shuffled, and the result is stored.
     """
     text = F.coalesce("text", F.lit(""))
     trimmed = F.btrim(text, F.lit(SPACES))
@@ -69,7 +71,7 @@ def quality_ledger(docs: DataFrame) -> DataFrame:
     counts = ["n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words"]
     rows = rows.select("doc_id", *(F.col(c).cast("long") for c in counts))
     failed = sum((F.when(F.expr(rule), 1 << bit).otherwise(0) for bit, rule in enumerate(RULES.values())), F.lit(0))
-    return rows.withColumn("failed", failed)
+    return stored(rows.withColumn("failed", failed), "quality-ledger")
 
 
 def with_verdict(ledger: DataFrame, version: str = POLICY) -> DataFrame:

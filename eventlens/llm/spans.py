@@ -1,11 +1,19 @@
-"""Positions of regular-expression matches, with Spark's own functions."""
+"""Column expressions on texts: values bound once, and positions of regular-expression matches."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def bound(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with ``value`` computed once, however often the body's own loops use it. The
+    optimiser would otherwise move a projected column into such a loop and compute it every time."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
 def match_spans(text: Column, pattern: str, group: int = 0) -> Column:
     """Leftmost non-overlapping matches of ``pattern`` as an array of ``start``, ``end`` (characters
     from 0, end exclusive) and ``value``, the text of ``group``. Null text has none.
