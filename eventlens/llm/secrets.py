@@ -18,9 +18,11 @@ from eventlens.llm.stored import stored
 
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
-ORDINARY = r"[A-Za-z0-9+/_=-]{8,}"
+# Shorter than any candidate, so a string that is still to be judged is never a sample.
+ORDINARY = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{4,19}(?![A-Za-z0-9+/_=-])"
 SAMPLE_DOCS = 2_000
 ODDS = 1000.0
+BACKOFF = 20.0
 # Kind: pattern, the group that holds the secret and its least length.
 PATTERNS = {
     "assign": (r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 12),
@@ -36,12 +38,14 @@ def _pairs(values: Column) -> Column:
 
 
 def _transitions(values: DataFrame) -> dict[str, float]:
-    """Log-probability of each character after another, from the strings in the column ``values``.
-    The table has at most as many rows as the alphabet has pairs."""
+    """Log-probability of each character after another, from the strings in the column ``values``;
+    rare pairs lean on how frequent the second character is. The table has at most as many rows as the alphabet has pairs."""
     counts = dict(tuple(r) for r in values.select(F.explode(_pairs(F.col("values"))).alias("pair")).where(
         F.col("pair").rlike(r"^[A-Za-z0-9+/_=-]{2}$")).groupBy("pair").count().collect())
-    totals = {a: sum(counts.get(a + b, 0) for b in ALPHABET) for a in ALPHABET}
-    return {a + b: math.log((counts.get(a + b, 0) + 0.5) / (totals[a] + 0.5 * len(ALPHABET))) for a in ALPHABET for b in ALPHABET}
+    after = {b: sum(counts.get(a + b, 0) for a in ALPHABET) + 0.5 for b in ALPHABET}
+    usual = {b: n / sum(after.values()) for b, n in after.items()}
+    totals = {a: sum(counts.get(a + b, 0) for b in ALPHABET) + BACKOFF for a in ALPHABET}
+    return {a + b: math.log((counts.get(a + b, 0) + BACKOFF * usual[b]) / totals[a]) for a in ALPHABET for b in ALPHABET}
 
 
 def train(random_strings: DataFrame, ordinary_strings: DataFrame) -> list[float]:
@@ -69,6 +73,12 @@ def _pattern_spans(text: Column, rank: int, kind: str) -> Column:
         s["start"].alias("start"), F.lit(rank).alias("rank"), F.lit(kind).alias("kind"), s["end"].alias("end"), s["value"].alias("value")))
 
 
+def _without_secrets(text: Column) -> Column:
+    for pattern, _, _ in PATTERNS.values():
+        text = F.regexp_replace(text, pattern, " ")
+    return text
+
+
 def find_secrets(docs: DataFrame) -> DataFrame:
     """``doc_id``, counts ``n_assign``, ``n_access``, ``n_hex`` and ``n_random``, ``base_spans``
     (what the patterns found) and ``spans`` (with the random strings) for every row of ``docs``
@@ -81,7 +91,7 @@ def find_secrets(docs: DataFrame) -> DataFrame:
 
     sample = docs.select("text").orderBy(F.xxhash64("doc_id", F.lit(1)), "doc_id").limit(SAMPLE_DOCS)
     ratios = train(rows.select(F.transform("base", lambda s: s["value"]).alias("values")),
-                   sample.select(F.regexp_extract_all(text, F.lit(ORDINARY), 0).alias("values")))
+                   sample.select(F.regexp_extract_all(_without_secrets(text), F.lit(ORDINARY), 0).alias("values")))
     table = F.split(F.lit(",".join(f"{x:.6f}" for x in ratios)), ",").cast("array<double>")
     apart = lambda s: ~F.exists("base", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"]))
     random = F.filter("others", lambda s: apart(s) & (_score(s["value"], table) >= math.log(ODDS)))
