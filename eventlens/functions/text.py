@@ -11,7 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # An integer field: optional sign, then ASCII digits only (no spaces, no other characters).
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"\A[+-]?[0-9]+\z"
 
 
 def _col(c: str | Column) -> Column:
@@ -21,7 +21,7 @@ def _col(c: str | Column) -> Column:
 def split_fields(line: str | Column) -> Column:
     """Array of fields of ``line`` with trailing empty fields removed."""
     line = _col(line)
-    stripped = F.regexp_replace(line, ",+$", "")
+    stripped = F.regexp_replace(line, r",+\z", "")
     return (
         F.when(line == "", F.array(F.lit("")))
         .when(stripped == "", F.array().cast("array<string>"))

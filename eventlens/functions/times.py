@@ -74,7 +74,7 @@ def render_local(ts_ms: str | Column, offset_s: int = DEFAULT_OFFSET_S) -> Colum
 
 
 # Exact form of device-reported local time text: yyyy-MM-dd HH:mm:ss with ASCII digits.
-LOCAL_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+LOCAL_TIME_PATTERN = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 def parse_local(text: str | Column, offset_s: int = DEFAULT_OFFSET_S) -> tuple[Column, Column]:

@@ -5,18 +5,16 @@ limit pass on the main channel, the number equal to the limit raises one blackli
 channel, and later clicks of that day are suppressed. The local day is part of the key, so counts
 reset at local midnight and a late click counts on its own day.
 
-Numbering is a running count over distinct seqs (copies of a replayed click are counted first), so
-it uses the chunked prefix scan: a bot pair with a tenth of all clicks is split by arrival range,
-and a click replayed many times is one row in the scan.
+Only the first clicks up to the limit matter, so numbering is a limited row number: Spark keeps that
+many clicks of a pair and day per task before the shuffle, and a bot pair sends no more than that.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlens.functions.times import DEFAULT_OFFSET_S, local_day
-from eventlens.operators.scan import ROWS_PER_CHUNK, _CHUNK, prefix_aggregate
 
 DEFAULT_LIMIT = 100
 QUOTA_KEYS = ("user_id", "ad_id", "local_day")
@@ -26,32 +24,22 @@ def with_local_day(clicks: DataFrame, offset_s: int = DEFAULT_OFFSET_S) -> DataF
     return clicks.withColumn("local_day", local_day("ts_s", offset_s))
 
 
-def number_clicks(clicks: DataFrame, offset_s: int = DEFAULT_OFFSET_S,
-                  rows_per_chunk: int = ROWS_PER_CHUNK, up_to: int | None = None) -> DataFrame:
+def number_clicks(clicks: DataFrame, offset_s: int = DEFAULT_OFFSET_S, up_to: int | None = None) -> DataFrame:
     """Rows ``seq, user_id, ad_id, local_day, click_count``: each click's number within its
-    (user, ad, local day) in seq order, copies of a replayed click numbered one after another.
-
-    Copies share a seq, so they are first counted per (user, ad, day, seq) before the shuffle; the
-    running count runs over distinct seqs (chunked, so a hot pair is split by arrival range), and
-    each seq's numbers are regenerated from its count. With ``up_to`` only numbers up to it are
-    produced, at most ``up_to`` rows per seq, so even a seq replayed a billion times stays small.
-    """
+    (user, ad, local day) in seq order, copies of a replayed click numbered one after another; with
+    ``up_to`` only numbers up to it."""
     days = with_local_day(clicks.select("seq", "user_id", "ad_id", "ts_s"), offset_s)
-    per_seq = days.groupBy(*QUOTA_KEYS, "seq").agg(F.count(F.lit(1)).alias("_copies"))
-    scanned = prefix_aggregate(per_seq, QUOTA_KEYS, "seq", F.col("_copies"), "sum", "_through",
-                               rows_per_chunk=rows_per_chunk).drop(_CHUNK)
-    first = F.col("_through") - F.col("_copies") + 1
-    last = F.col("_through") if up_to is None else F.least(F.col("_through"), F.lit(up_to))
-    numbered = scanned.where(first <= last).select(
-        "seq", *QUOTA_KEYS, F.explode(F.sequence(first, last)).alias("click_count"))
-    return numbered.select("seq", "user_id", "ad_id", "local_day", F.col("click_count").cast("bigint"))
-
-
-def quota_channels(clicks: DataFrame, limit: int = DEFAULT_LIMIT, offset_s: int = DEFAULT_OFFSET_S,
-                   rows_per_chunk: int = ROWS_PER_CHUNK) -> DataFrame:
+    number = F.row_number().over(Window.partitionBy(*QUOTA_KEYS).orderBy("seq"))
+    numbered = days.select("seq", *QUOTA_KEYS, number.alias("click_count"))
+    if up_to is not None:
+        numbered = numbered.where(F.col("click_count") <= up_to)
+    return numbered.withColumn("click_count", F.col("click_count").cast("bigint"))
+
+
+def quota_channels(clicks: DataFrame, limit: int = DEFAULT_LIMIT, offset_s: int = DEFAULT_OFFSET_S) -> DataFrame:
     """All quota outputs in one table with a ``channel`` column: ``pass`` for clicks numbered
     below ``limit``, ``blacklist`` for the click numbered ``limit``; later clicks are dropped."""
-    kept = number_clicks(clicks, offset_s, rows_per_chunk, up_to=limit)
+    kept = number_clicks(clicks, offset_s, up_to=limit)
     channel = F.when(F.col("click_count") < limit, F.lit("pass")).otherwise(F.lit("blacklist"))
     return kept.select(channel.alias("channel"), "seq", "user_id", "ad_id", "local_day", "click_count")
 
@@ -63,16 +51,8 @@ def passed_clicks(clicks: DataFrame, limit: int = DEFAULT_LIMIT,
 
 def blacklist_alerts(clicks: DataFrame, limit: int = DEFAULT_LIMIT,
                      offset_s: int = DEFAULT_OFFSET_S) -> DataFrame:
-    """One alert per (user, ad, day) reaching ``limit`` clicks, with the seq of that click.
-
-    Only groups that reach the limit are numbered: a grouped count finds them and a semi join keeps
-    their clicks, so the numbering shuffle carries just the heavy pairs.
-    """
-    days = with_local_day(clicks.select("seq", "user_id", "ad_id", "ts_s"), offset_s)
-    heavy = days.groupBy(*QUOTA_KEYS).count().where(F.col("count") >= limit).drop("count")
-    candidates = days.join(heavy, on=list(QUOTA_KEYS), how="left_semi")
-    numbered = number_clicks(candidates.drop("local_day"), offset_s, up_to=limit)
-    alerts = numbered.where(F.col("click_count") == limit)
+    """One alert per (user, ad, day) reaching ``limit`` clicks, with the seq of that click."""
+    alerts = number_clicks(clicks, offset_s, up_to=limit).where(F.col("click_count") == limit)
     return alerts.select("user_id", "ad_id", "local_day", "click_count", F.col("seq").alias("alert_seq"))
 
 

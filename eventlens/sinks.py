@@ -6,11 +6,14 @@ own folder (``<table>/channel=<name>``) and the shared work runs a single time.
 
 Writers never remove data: a table that already exists makes the write fail, and a micro-batch
 folder that was already committed (it holds ``_SUCCESS``) is left as it is when the batch is
-replayed after a restart.
+replayed after a restart. Each attempt at a micro-batch writes to a hidden folder of its own, which
+takes the batch's name when it is complete, so an interrupted attempt is never read or in the way.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -43,8 +46,15 @@ def committed(df: DataFrame, path: str) -> bool:
 
 def write_batch_once(df: DataFrame, path: str) -> None:
     """Write one micro-batch's rows to ``path`` unless an earlier attempt already committed them."""
-    if not committed(df, path):
-        df.write.mode("errorifexists").parquet(path)
+    if committed(df, path):
+        return
+    parent, _, name = path.rstrip("/").rpartition("/")
+    attempt = f"{parent}/_attempt-{name.replace('=', '-')}-{uuid.uuid4().hex}"
+    df.write.parquet(attempt)
+    hadoop = df.sparkSession.sparkContext._jvm.org.apache.hadoop.fs.Path
+    fs = hadoop(attempt).getFileSystem(df.sparkSession.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(hadoop(path)) or not fs.rename(hadoop(attempt), hadoop(path)):
+        raise FileExistsError(f"cannot move the finished micro-batch to {path}")
 
 
 def preview(df: DataFrame, n: int = 20, label: str | None = None):

@@ -51,13 +51,14 @@ def _start(df: DataFrame, out_dir: str, checkpoint_dir: str, mode: str = "append
     return w.start()
 
 
-def run_to_end(query: StreamingQuery, timeout_s: float | None = 600) -> None:
-    """Wait for an ``availableNow`` query to finish its input (at most ``timeout_s``), then stop it."""
+def run_to_end(query: StreamingQuery, timeout_s: float | None = None) -> None:
+    """Wait for an ``availableNow`` query to finish its input. With ``timeout_s``, a query that is
+    still running then is stopped and a TimeoutError raised."""
     try:
         if timeout_s is None:
             query.awaitTermination()
-        else:
-            query.awaitTermination(timeout_s)
+        elif not query.awaitTermination(timeout_s):
+            raise TimeoutError(f"the stream has not finished its input after {timeout_s} s")
     finally:
         query.stop()
     if query.exception() is not None:
@@ -253,10 +254,10 @@ def start_token_counts_by_arrival(spark: SparkSession, landing_dir: str, out_dir
 
 # ---- click quota ----------------------------------------------------------------------------
 
-def click_quota_stream(clicks: DataFrame, limit: int = 100, delay: str = "3 hours") -> DataFrame:
-    """Daily quota on a click stream. ``delay`` bounds event-time disorder: clicks later than that
-    behind the highest event time are dropped, and a day's state is freed once the watermark
-    passes the day's end."""
+def click_quota_stream(clicks: DataFrame, limit: int = 100, delay: str = "8 days") -> DataFrame:
+    """Daily quota on a click stream. A late click counts on its own local day; ``delay`` is how
+    far behind the highest event time a click may be. Later ones are dropped, and a day's count is
+    freed once no click of that day can count any more."""
     c = (with_event_time(clicks.withColumn("local_day", local_day("ts_s")), "ts_s", "s", delay)
          .select("seq", "user_id", "ad_id", "local_day", "event_time"))
     return c.groupBy("user_id", "ad_id", "local_day").transformWithState(
@@ -265,9 +266,9 @@ def click_quota_stream(clicks: DataFrame, limit: int = 100, delay: str = "3 hour
 
 
 def start_click_quota(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
-                      limit: int = 100, delay: str = "3 hours", available_now: bool = True) -> StreamingQuery:
+                      limit: int = 100, delay: str = "8 days", available_now: bool = True) -> StreamingQuery:
     """Daily click quota on a click stream: passed clicks and blacklist alerts land in ``out_dir``,
-    one folder per ``channel``; each (user, ad, day) count is freed after its local day."""
+    one folder per ``channel``; each (user, ad, day) count is freed ``delay`` after its local day."""
     use_rocksdb_state(spark)
     rows = click_quota_stream(read_landing(spark, landing_dir, "ad_click_log"), limit, delay)
     w = (rows.writeStream.format("parquet").outputMode("append").partitionBy("channel")

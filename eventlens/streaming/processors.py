@@ -9,6 +9,7 @@ micro-batches arrive in ``seq`` order (a later batch never holds an earlier ``se
 from __future__ import annotations
 
 import datetime as dt
+import heapq
 from collections.abc import Iterator
 
 import pandas as pd
@@ -101,7 +102,8 @@ class ClickQuotaProcessor(StatefulProcessor):
     The state is one count. The first click of a key registers an event-time timer at the end of
     its local day; when the watermark passes it the count is cleared, so state never outlives the
     day plus the allowed disorder. Rows are handled as plain rows (no pandas frame per key), which
-    keeps the per-key cost low for the many small (user, ad, day) groups of a click log.
+    keeps the per-key cost low for the many small (user, ad, day) groups of a click log, and clicks
+    of a pair over the limit are not sorted.
     """
 
     def __init__(self, limit: int = 100, offset_s: int = 8 * 3600) -> None:
@@ -114,18 +116,14 @@ class ClickQuotaProcessor(StatefulProcessor):
 
     def handleInputRows(self, key, rows, timerValues: TimerValues) -> Iterator[Row]:
         user_id, ad_id, day = key
-        seqs = sorted(r.seq for r in rows)
         n = self.count.get()[0] if self.count.exists() else 0
         if n == 0:
             day_ms = (day - dt.date(1970, 1, 1)).days * 86_400_000
             self.handle.registerTimer(day_ms + 86_400_000 - self.offset_ms)
-        for seq in seqs:
+        for seq in heapq.nsmallest(self.limit - n, (r.seq for r in rows)):
             n += 1
-            if n < self.limit:
-                yield Row(channel="pass", seq=seq, user_id=user_id, ad_id=ad_id, local_day=day, click_count=n)
-            elif n == self.limit:
-                yield Row(channel="blacklist", seq=seq, user_id=user_id, ad_id=ad_id, local_day=day,
-                          click_count=n)
+            channel = "pass" if n < self.limit else "blacklist"
+            yield Row(channel=channel, seq=seq, user_id=user_id, ad_id=ad_id, local_day=day, click_count=n)
         self.count.update((n,))
 
     def handleExpiredTimer(self, key, timerValues: TimerValues,

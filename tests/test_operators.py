@@ -3,8 +3,9 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
-from eventlens.functions.text import split_fields
+from eventlens.functions.text import split_fields, strict_integer
 from eventlens.functions.times import local_day, parse_local, render_local
 from eventlens.operators import alerts, lateness, quota, running
 from eventlens.plans.tokens import tokens
@@ -146,7 +147,7 @@ def test_click_quota_resets_at_local_midnight(spark):
     midnight = 1772467200  # 2026-03-03 00:00:00 at UTC+08:00
     rows = [(i, 7, 9, midnight - 200 + i) for i in range(101)] + [(101, 7, 9, midnight)]
     df = spark.createDataFrame(rows, "seq bigint, user_id bigint, ad_id bigint, ts_s bigint")
-    ch = quota.quota_channels(df, rows_per_chunk=10).collect()
+    ch = quota.quota_channels(df).collect()
     passed = sorted((r.local_day, r.click_count) for r in ch if r.channel == "pass")
     black = [(r.seq, r.click_count) for r in ch if r.channel == "blacklist"]
     assert len(passed) == 100 and black == [(99, 100)]
@@ -251,3 +252,13 @@ def test_copies_share_a_status_when_scanned_once(spark):
     tagged = lateness.tag_lateness(df, "ts_ms", 20000, 1000, 0, copies_share_order=True)
     assert sorted((r.seq, r.status) for r in tagged.collect()) == [
         (1, "on_time"), (2, "on_time"), (3, "too_late"), (3, "too_late"), (3, "too_late"), (4, "on_time")]
+
+
+def test_line_breaks_are_text(spark):
+    # deliberately broken text, made up for the test
+    texts = ["4\r", "4\n", "4 ", "x,\n", "a,1,\r", "2026-03-02 10:00:00\n"]
+    ms, invalid = parse_local("t")
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select(
+        strict_integer(F.col("t"), "int").alias("n"), F.size(split_fields("t")).alias("fields"), invalid.alias("invalid")).collect()
+    assert all(r.n is None and r.invalid for r in rows)
+    assert [r.fields for r in rows] == [1, 1, 1, 2, 3, 1]

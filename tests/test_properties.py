@@ -55,8 +55,8 @@ clicks = st.lists(st.tuples(st.sampled_from([(1, 1), (1, 2), (2, 1)]), st.intege
 
 
 @settings(max_examples=10, deadline=None, suppress_health_check=list(HealthCheck))
-@given(data=clicks, limit=st.sampled_from([2, 3, 5]), rows_per_chunk=st.sampled_from([1, 3, 1000]))
-def test_click_numbering_with_replays_matches_model(spark, data, limit, rows_per_chunk):
+@given(data=clicks, limit=st.sampled_from([2, 3, 5]))
+def test_click_numbering_with_replays_matches_model(spark, data, limit):
     from eventlens.operators import quota
 
     rows = []
@@ -71,7 +71,7 @@ def test_click_numbering_with_replays_matches_model(spark, data, limit, rows_per
         n = count[(user, ad, day)]
         if n <= limit:
             want.append(("pass" if n < limit else "blacklist", seq, n))
-    got = quota.quota_channels(df, limit=limit, rows_per_chunk=rows_per_chunk).collect()
+    got = quota.quota_channels(df, limit=limit).collect()
     assert sorted((r.channel, r.seq, r.click_count) for r in got) == sorted(want)
 
 

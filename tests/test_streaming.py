@@ -86,3 +86,34 @@ def test_stream_lines_keeps_lines_and_stamps_arrival(spark, tmp_path):
     got = spark.read.parquet(str(tmp_path / "out"))
     assert sorted(r.line for r in got.collect()) == ["", "ws-1,1000,5", "ws-1,1500,7"]
     assert got.where(F.col("arrival_time").isNull() | (F.col("source") != "sensors")).count() == 0
+
+
+def test_late_click_counts_on_its_own_day(spark, tmp_path):
+    landing, out, ckpt = (str(tmp_path / n) for n in ("late-landing", "late-out", "late-ckpt"))
+    schema = "seq bigint, user_id bigint, ad_id bigint, province string, city string, ts_s bigint"
+    noon = 1772380800 + 12 * 3600
+    batches = [[(1, noon), (2, noon + 86400)], [(3, noon - 4 * 3600), (4, noon + 5)]]
+    for batch in batches:
+        rows = [(seq, 1, 1, "p", "c", ts) for seq, ts in batch]
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(landing)
+        J.run_to_end(J.start_click_quota(spark, landing, out, ckpt, limit=3))
+    columns = ["channel", "seq", "local_day", "click_count"]
+    got = spark.read.parquet(out).select(columns).collect()
+    want = quota.quota_channels(spark.read.parquet(landing), limit=3).select(columns).collect()
+    assert sorted(map(tuple, got)) == sorted(map(tuple, want)) and len(got) == 4
+
+
+def test_reaching_the_time_limit_is_an_error():
+    class Running:
+        stopped = False
+
+        def awaitTermination(self, seconds):
+            return False
+
+        def stop(self):
+            self.stopped = True
+
+    query = Running()
+    with pytest.raises(TimeoutError):
+        J.run_to_end(query, timeout_s=1)
+    assert query.stopped
