@@ -1,5 +1,8 @@
 """Remove passages that an earlier document already has, by pairwise line alignment.
 
+Lines of prose can be whole paragraphs, so they are divided at sentence ends; otherwise one changed
+word would protect all the copied text around it. "Line" below means such a part.
+
 A document is paired with earlier ones through the lines they share. Each shared line names its
 *source*, the smallest doc_id that holds it, so a line in a million documents makes a million pairs
 and not their square. A line may be boilerplate inside a longer copied passage, with another source
@@ -12,6 +15,7 @@ it first occurred.
 
 from __future__ import annotations
 
+import re
 from bisect import bisect_left
 from collections.abc import Iterator
 
@@ -24,6 +28,8 @@ from eventlens.llm.stored import stored
 MIN_WORDS = 20
 NEARBY = 8
 SPACE = r"[\x20\x09-\x0D]+"
+# Where a text is divided: line breaks, and the spaces after a sentence.
+BREAK = r"\n|(?<=[.!?])\x20+"
 
 
 def ordered_matches(matches: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -68,15 +74,16 @@ def repeated_blocks(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     ``source_id`` (the earlier document), ``first`` and ``last`` line (numbered among the lines that
     hold a word) and ``words``."""
     texts = docs.where("doc_id is not null").select(
-        "doc_id", F.posexplode(F.filter(F.split("text", "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))).alias("line", "value"))
+        "doc_id", F.posexplode(F.filter(F.split("text", BREAK), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))).alias("line", "value"))
     value = F.trim(F.regexp_replace("value", SPACE, " "))
     lines = texts.select("doc_id", "line", F.xxhash64(value).alias("hash"),
                          F.size(F.split(value, " ")).cast("long").alias("words"))
-    lines = lines.withColumn("nth", F.row_number().over(Window.partitionBy("doc_id", "hash").orderBy("line")))
     lines = stored(lines, "lines")
     sources = lines.groupBy("hash").agg(
         F.min("doc_id").alias("source"), F.max("doc_id").alias("other"), F.count(F.lit(1)).alias("uses")).where("source < other")
-    shared = stored(lines.join(sources, "hash").select("doc_id", "line", "hash", "nth", "words", "uses", "source"), "shared-lines")
+    nth = F.row_number().over(Window.partitionBy("doc_id", "hash").orderBy("line"))
+    shared = stored(lines.join(sources, "hash").select(
+        "doc_id", "line", "hash", nth.alias("nth"), "words", "uses", "source"), "shared-lines")
 
     found = F.when(F.col("source") < F.col("doc_id"), F.struct("uses", "source"))
     order = Window.partitionBy("doc_id").orderBy("line", "source")
@@ -92,6 +99,19 @@ def repeated_blocks(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
         F.col("words") >= min_words)
 
 
+def _kept(text: str, gone: set[int]) -> str:
+    """``text`` without the lines numbered in ``gone``; a line break next to them stays one."""
+    parts = ["", *re.split(f"({BREAK})", text)]
+    keep, at, gap = [], -1, ""
+    for space, line in zip(parts[::2], parts[1::2], strict=True):
+        at += bool(line.strip(" \t\n\v\f\r"))
+        gap = gap if gap == "\n" else space
+        if at not in gone:
+            keep.append(gap + line if keep else line)
+            gap = ""
+    return "".join(keep)
+
+
 def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts, counts = [], []
@@ -99,12 +119,7 @@ def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             gone = {i for b in blocks or () for i in range(b["first"], b["last"] + 1)}
             counts.append(len(gone))
             if gone:
-                keep, at = [], -1
-                for line in text.split("\n"):
-                    at += bool(line.strip(" \t\n\v\f\r"))
-                    if at not in gone:
-                        keep.append(line)
-                text = "\n".join(keep)
+                text = _kept(text, gone)
             texts.append(text)
         rest = [batch.column(name) for name in batch.schema.names[:-2]]
         yield pa.RecordBatch.from_arrays(
@@ -118,7 +133,7 @@ def without_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataF
 
     Null and empty texts stay as they are. Rows that share a doc_id count as one document and lose
     nothing to each other; a row without a doc_id is returned unchanged. Blank lines that follow a
-    deleted line go with it.
+    deleted line go with it. Sentences count as lines of their own.
     """
     blocks = repeated_blocks(docs, min_words).groupBy("doc_id").agg(
         F.sort_array(F.collect_set("source_id")).alias("source_ids"),

@@ -20,6 +20,15 @@ def test_later_copy_of_a_passage_goes(docs):
     assert got[6][1] == 0
 
 
+def test_changed_sentence_does_not_protect_its_paragraph(docs):
+    paragraph = ". ".join([*PASSAGE, "the first form"]) + "."
+    changed = "New. " + paragraph.replace("first", "second") + "\nafter"
+    got = cleaned(docs(paragraph, changed, "One.  Two!\n\n x. "))
+    assert got[0] == (paragraph, 0, [])
+    assert got[1] == ("New. the second form.\nafter", 3, [0])
+    assert got[2] == ("One.  Two!\n\n x. ", 0, [])
+
+
 def test_order_counts_and_short_blocks_stay(docs):
     turned = "\n".join(reversed([line[:20] for line in PASSAGE]))
     got = cleaned(docs("\n".join(line[:20] for line in PASSAGE), turned))
