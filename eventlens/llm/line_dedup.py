@@ -27,9 +27,9 @@ from eventlens.llm.stored import stored
 
 MIN_WORDS = 20
 NEARBY = 8
-SPACE = r"[\x20\x09-\x0D]+"
-# Where a text is divided: line breaks, and the spaces after a sentence.
-BREAK = r"\n|(?<=[.!?])\x20+"
+SPACE = r"[\x20\x09\x0B-\x0D]+"
+# Where a text is divided: line breaks, and the space after a sentence.
+BREAK = rf"\n|(?<=[.!?]){SPACE}"
 
 
 def ordered_matches(matches: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -73,27 +73,28 @@ def repeated_blocks(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """Passages of ``docs`` (``doc_id``, ``text``) that an earlier document has too: ``doc_id``,
     ``source_id`` (the earlier document), ``first`` and ``last`` line (numbered among the lines that
     hold a word) and ``words``."""
-    texts = docs.where("doc_id is not null").select(
-        "doc_id", F.posexplode(F.filter(F.split("text", BREAK), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))).alias("line", "value"))
-    value = F.trim(F.regexp_replace("value", SPACE, " "))
-    lines = texts.select("doc_id", "line", F.xxhash64(value).alias("hash"),
-                         F.size(F.split(value, " ")).cast("long").alias("words"))
+    parts = F.transform(F.split(F.regexp_replace("text", SPACE, " "), BREAK), F.trim)
+    texts = docs.where("doc_id is not null").select("doc_id", F.posexplode(F.filter(parts, lambda x: x != "")).alias("line", "value"))
+    spaces = F.length("value") - F.length(F.replace("value", F.lit(" ")))
+    lines = texts.select("doc_id", "line", F.xxhash64("value").alias("hash"), (spaces + 1).cast("long").alias("words"))
     lines = stored(lines, "lines")
     sources = lines.groupBy("hash").agg(
         F.min("doc_id").alias("source"), F.max("doc_id").alias("other"), F.count(F.lit(1)).alias("uses")).where("source < other")
+    # The nth occurrence of a line in one text matches the nth in another.
     nth = F.row_number().over(Window.partitionBy("doc_id", "hash").orderBy("line"))
-    shared = stored(lines.join(sources, "hash").select(
-        "doc_id", "line", "hash", nth.alias("nth"), "words", "uses", "source"), "shared-lines")
+    shared = stored(lines.join(sources, "hash").withColumn("nth", nth).select(
+        "doc_id", "line", F.xxhash64("hash", "nth").alias("same"), "words", "uses", "source"), "shared-lines")
 
     found = F.when(F.col("source") < F.col("doc_id"), F.struct("uses", "source"))
     order = Window.partitionBy("doc_id").orderBy("line", "source")
     tries = shared.select(
-        "*", F.array(F.col("source"), F.min(found).over(order.rowsBetween(-NEARBY, -1)).source,
-                     F.min(found).over(order.rowsBetween(1, NEARBY)).source).alias("sources"))
-    tries = tries.select("doc_id", "line", "hash", "nth", "words", F.explode(F.array_distinct("sources")).alias("source_id")).where(
+        "doc_id", "line", "same", "words", F.array(
+            F.col("source"), F.min(found).over(order.rowsBetween(-NEARBY, -1)).source,
+            F.min(found).over(order.rowsBetween(1, NEARBY)).source).alias("sources"))
+    tries = tries.select("doc_id", "line", "same", "words", F.explode(F.array_distinct("sources")).alias("source_id")).where(
         "source_id < doc_id")
-    places = shared.select(F.col("doc_id").alias("source_id"), "hash", "nth", F.col("line").alias("other"))
-    matches = tries.join(places, ["source_id", "hash", "nth"]).groupBy("doc_id", "source_id").agg(
+    places = shared.select(F.col("doc_id").alias("source_id"), "same", F.col("line").alias("other"))
+    matches = tries.join(places, ["source_id", "same"]).groupBy("doc_id", "source_id").agg(
         F.sort_array(F.collect_list(F.struct("line", "other", "words"))).alias("matches"))
     return matches.mapInArrow(_blocks, "doc_id bigint, source_id bigint, first bigint, last bigint, words bigint").where(
         F.col("words") >= min_words)
