@@ -5,8 +5,8 @@
     python -m eventlens stream <job> <landing_dir> <out_dir> <checkpoint_dir> [--available-now]
 
 A batch job reads ``<table>.parquet`` under ``data_dir`` and writes its tables under ``out_dir``;
-``--fail-on-malformed`` makes ``line_ingest`` fail on the first rejected line instead of
-quarantining it.
+``text_ingest`` reads text files in one folder per feed instead. ``--fail-on-malformed`` makes it and
+``line_ingest`` fail on the first rejected line instead of quarantining it.
 A streaming job reads files landing in ``landing_dir`` and runs until stopped, or with
 ``--available-now`` until the files present have been processed.
 """
@@ -42,7 +42,7 @@ def main(argv: list[str]) -> int:
         else:
             query.awaitTermination()
         return 0
-    strict = argv[3:] == ["--fail-on-malformed"] and argv[:1] == ["line_ingest"]
+    strict = argv[3:] == ["--fail-on-malformed"] and argv[0] in ("line_ingest", "text_ingest")
     if (len(argv) == 3 or strict) and argv[0] in JOBS:
         from pyspark.sql import SparkSession
 

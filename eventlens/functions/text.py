@@ -7,7 +7,7 @@ empty fields, so they are stripped first.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # An integer field: optional sign, then ASCII digits only (no spaces, no other characters).
@@ -29,6 +29,12 @@ def split_fields(line: str | Column) -> Column:
     )
 
 
+def with_fields(lines: DataFrame) -> DataFrame:
+    """Add ``fields``, the split ``line``. Exploding an array of one keeps the optimiser from copying
+    the split into every expression that uses a field."""
+    return lines.select("*", F.explode(F.array(split_fields("line"))).alias("fields"))
+
+
 def strict_integer(field: Column, type_name: str) -> Column:
     """``field`` as ``bigint`` / ``int`` when it is a well-formed integer in range, else null."""
     return F.when(field.rlike(INTEGER_PATTERN), field.try_cast(type_name))

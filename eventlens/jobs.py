@@ -18,6 +18,7 @@ from eventlens.operators import lateness
 from eventlens.plans import ads, regions, sensors, tokens, traffic
 from eventlens.sources import lines as L
 from eventlens.sources.tables import raw_lines, sensor_readings
+from eventlens.sources.text import feed_lines
 
 
 def _single(query: Callable[[SparkSession, str], DataFrame], table: str) -> Callable[[SparkSession, str, str], None]:
@@ -78,7 +79,20 @@ def line_ingest(spark: SparkSession, data_dir: str, out_dir: str, fail_on_malfor
     The line table is kept on the executors' disks for the five writes, so the source is scanned
     once; blocks lost with an executor are recomputed from the source.
     """
-    lines = raw_lines(spark, data_dir).persist(StorageLevel.DISK_ONLY)
+    _write_feeds(raw_lines(spark, data_dir), out_dir, fail_on_malformed)
+
+
+def text_ingest(spark: SparkSession, data_dir: str, out_dir: str, fail_on_malformed: bool = False) -> None:
+    """Typed tables and quarantine from text files, in one folder per feed under ``data_dir``.
+
+    ``seq`` follows the files' paths, then the lines in each file. Lines in a folder that is no feed
+    go to the quarantine.
+    """
+    _write_feeds(feed_lines(spark, data_dir), out_dir, fail_on_malformed)
+
+
+def _write_feeds(lines: DataFrame, out_dir: str, fail_on_malformed: bool) -> None:
+    lines = lines.persist(StorageLevel.DISK_ONLY)
     try:
         for feed in L.FEEDS:
             sinks.write_table(L.parse_feed(lines, feed, fail_on_malformed), f"{out_dir}/{feed}")
@@ -113,5 +127,6 @@ JOBS: dict[str, Callable[..., None]] = {
     "dedup_region_event_replays": _single(regions.dedup_region_event_replays, "region_events_dedup"),
     "token_counts_by_arrival": _single(tokens.token_counts_by_arrival, "token_counts_by_arrival"),
     "line_ingest": line_ingest,
+    "text_ingest": text_ingest,
     "sensor_lines_lenient": sensor_lines_lenient,
 }

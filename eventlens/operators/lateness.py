@@ -6,8 +6,8 @@ so far minus the allowed disorder (``delay``). A row whose window has not ended
 reported again, corrected); anything older is ``too_late`` and goes to a side table unchanged.
 
 The watermark is a global prefix maximum. It is computed with the chunked prefix scan without keys:
-each arrival range is scanned in parallel and the carry table (one row per range, bounded) is
-broadcast, so no window ever runs over all rows in one task.
+each arrival range is scanned in parallel and takes the maximum of earlier ranges from a table with
+one row per range, so no window ever runs over all rows in one task.
 """
 
 from __future__ import annotations

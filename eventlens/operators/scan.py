@@ -4,15 +4,16 @@ A plain ``Window.partitionBy(key).orderBy(seq)`` puts every row of a key into on
 holding a third of the table would be processed by a single core. Instead the order column is
 cut into global ranges ("chunks"):
 
-1. every row gets ``chunk = seq div span``;
+1. every row gets ``chunk = seq div span``, with a span that no more than ``rows_per_chunk`` different
+   order values share;
 2. one partial aggregate gives each (key, chunk) its total;
 3. a running aggregate over that small (key, chunk) table gives each chunk the carry of all
    earlier chunks of its key;
 4. the carry is joined back and combined with a running aggregate inside (key, chunk).
 
 Step 4 is partitioned by (key, chunk), so a hot key is spread over as many tasks as it has
-chunks. The span is derived from the data (about ``rows_per_chunk`` rows per chunk) by a scalar
-subquery, so nothing is collected to the driver while the plan is built.
+chunks. The span is derived from the data by a scalar subquery, so nothing is collected to the
+driver while the plan is built.
 
 Supported aggregates are associative: ``sum``, ``count``, ``max``, ``min`` and ``last`` (last
 non-null value in scan order).
@@ -26,29 +27,31 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 ROWS_PER_CHUNK = 1_000_000
-MAX_CHUNKS = 100_000
 
 _CHUNK = "_chunk"
 _TOT = "_chunk_total"
 _CARRY = "_chunk_carry"
 
 
-def chunk_span(df: DataFrame, order_col: str, rows_per_chunk: int = ROWS_PER_CHUNK,
-               max_chunks: int = MAX_CHUNKS) -> Column:
-    """Scalar-subquery column: width of one chunk of ``order_col``, sized from the data."""
-    n_rows = F.count(F.lit(1))
-    n_chunks = F.least(
-        F.greatest(F.ceil(n_rows / F.lit(rows_per_chunk)), F.lit(1)), F.lit(max_chunks)
-    ).cast("bigint")
-    width = F.coalesce(F.max(order_col) - F.min(order_col), F.lit(0)).cast("bigint")
-    return df.select(F.call_function("div", width, n_chunks) + 1).scalar()
+def chunk_span(df: DataFrame, order_col: str, rows_per_chunk: int = ROWS_PER_CHUNK) -> Column:
+    """Scalar-subquery column: width of one chunk of ``order_col``.
+
+    A range as wide as ``rows_per_chunk`` cannot hold more order values than that, however uneven
+    they are. Where values are sparse, as many ranges are joined as the fullest of them allows, so no
+    chunk exceeds the target; only rows that share one order value can, as they stay together.
+    Values with gaps of more than ``rows_per_chunk`` make more chunks, never larger ones.
+    """
+    ranges = with_chunks(df.select(order_col), order_col, rows_per_chunk).groupBy(_CHUNK).agg(
+        F.count(F.lit(1)).alias("n"))
+    joined = F.greatest(F.call_function("div", F.lit(rows_per_chunk), F.max("n")), F.lit(1))
+    return ranges.select((joined * F.lit(rows_per_chunk)).cast("bigint")).scalar()
 
 
 def with_chunks(df: DataFrame, order_col: str, span: Column | int | None = None,
-                rows_per_chunk: int = ROWS_PER_CHUNK, max_chunks: int = MAX_CHUNKS) -> DataFrame:
+                rows_per_chunk: int = ROWS_PER_CHUNK) -> DataFrame:
     """Add ``_chunk``: the global order range a row falls in (floor division, also for negatives)."""
     if span is None:
-        span = chunk_span(df, order_col, rows_per_chunk, max_chunks)
+        span = chunk_span(df, order_col, rows_per_chunk)
     span_col = span if isinstance(span, Column) else F.lit(span)
     o = F.col(order_col)
     # exact integral division: o - pmod(o, span) is a multiple of span
@@ -109,8 +112,6 @@ def prefix_aggregates(
     tiebreak: Sequence[Column] = (),
     span: Column | int | None = None,
     rows_per_chunk: int = ROWS_PER_CHUNK,
-    max_chunks: int = MAX_CHUNKS,
-    broadcast_carry: bool | None = None,
 ) -> DataFrame:
     """Add one column per ``(out, how, value)`` spec: aggregate ``how`` of ``value`` over each
     key's rows up to this one.
@@ -119,11 +120,11 @@ def prefix_aggregates(
     ``tiebreak``. ``inclusive`` includes the current row. With ``ties_exclusive`` the frame holds
     only rows whose order value is strictly before the current one (rows sharing an order value
     then see the same prefix); ``order_col`` must be integral for that.
-    Without keys the carry table has at most ``max_chunks`` rows and is broadcast.
+    The join with the carry table uses the partitioning that the scan inside chunks needs anyway.
     """
     keys = list(keys)
     o = F.col(order_col)
-    chunked = with_chunks(df, order_col, span, rows_per_chunk, max_chunks)
+    chunked = with_chunks(df, order_col, span, rows_per_chunk)
 
     totals = chunked.groupBy(*keys, _CHUNK).agg(
         *[_chunk_total(how, value, o).alias(f"{_TOT}_{i}") for i, (_, how, value) in enumerate(specs)]
@@ -135,10 +136,6 @@ def prefix_aggregates(
         *[_merge(how, F.col(f"{_TOT}_{i}")).over(carry_w).alias(f"{_CARRY}_{i}")
           for i, (_, how, _v) in enumerate(specs)],
     )
-    if broadcast_carry is None:
-        broadcast_carry = not keys
-    if broadcast_carry:
-        carry = F.broadcast(carry)
     joined = chunked.join(carry, on=[*keys, _CHUNK], how="inner")
 
     direction = o.desc() if descending else o.asc()

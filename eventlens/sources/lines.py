@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.functions.text import field, split_fields, strict_integer
+from eventlens.functions.text import field, strict_integer, with_fields
 
 TOO_FEW_FIELDS = "too_few_fields"
 BAD_NUMBER = "bad_number"
@@ -85,8 +85,8 @@ def _fail_on_reject(reason: Column) -> Column:
 def parse_feed(lines: DataFrame, feed_name: str, fail_on_malformed: bool = False) -> DataFrame:
     """Typed rows (``seq`` plus the feed's columns) of the well-formed lines of one feed."""
     feed = FEEDS[feed_name]
-    fields = split_fields("line")
-    own = lines.where(F.col("source") == feed_name)
+    fields = F.col("fields")
+    own = with_fields(lines.where(F.col("source") == feed_name))
     if fail_on_malformed:
         own = own.withColumn("_check", _fail_on_reject(_reason(feed, fields)))
         own = own.where(F.col("_check").isNull())
@@ -97,11 +97,11 @@ def parse_feed(lines: DataFrame, feed_name: str, fail_on_malformed: bool = False
 
 def line_rejects(lines: DataFrame) -> DataFrame:
     """Every line its feed rejects: ``seq``, ``source``, ``line`` and ``reason``."""
-    fields = split_fields("line")
+    fields = F.col("fields")
     reason = F.lit(UNKNOWN_SOURCE)
     for name in reversed(list(FEEDS)):
         reason = F.when(F.col("source") == name, _reason(FEEDS[name], fields)).otherwise(reason)
-    tagged = lines.select("seq", "source", "line", reason.alias("reason"))
+    tagged = with_fields(lines).select("seq", "source", "line", reason.alias("reason"))
     return tagged.where(F.col("reason").isNotNull())
 
 
@@ -109,8 +109,8 @@ def parse_sensors_lenient(lines: DataFrame) -> DataFrame:
     """Sensor lines with exactly three fields parsed, any other field count replaced by the
     sentinel reading and flagged ``is_malformed``; three fields with a bad number are rejected."""
     feed = FEEDS["sensors"]
-    fields = split_fields("line")
-    own = lines.where(F.col("source") == "sensors")
+    fields = F.col("fields")
+    own = with_fields(lines.where(F.col("source") == "sensors"))
     three = F.size(fields) == 3
     keep = ~three | _numbers_ok(feed, fields)
     typed = _typed(feed, fields)
@@ -126,21 +126,7 @@ def parse_sensors_lenient(lines: DataFrame) -> DataFrame:
 def lenient_sensor_rejects(lines: DataFrame) -> DataFrame:
     """Sensor lines with three fields and a bad number: the only lines the lenient parse drops."""
     feed = FEEDS["sensors"]
-    fields = split_fields("line")
-    own = lines.where(F.col("source") == "sensors")
+    fields = F.col("fields")
+    own = with_fields(lines.where(F.col("source") == "sensors"))
     bad = (F.size(fields) == 3) & ~_numbers_ok(feed, fields)
     return own.where(bad).select("seq", "source", "line", F.lit(BAD_NUMBER).alias("reason"))
-
-
-def source_counts(lines: DataFrame) -> DataFrame:
-    """Per source value: all lines, parsed lines and rejected lines."""
-    fields = split_fields("line")
-    reason = F.lit(UNKNOWN_SOURCE)
-    for name in reversed(list(FEEDS)):
-        reason = F.when(F.col("source") == name, _reason(FEEDS[name], fields)).otherwise(reason)
-    rejected = reason.isNotNull()
-    return lines.groupBy("source").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.sum(F.when(rejected, 0).otherwise(1)).cast("bigint").alias("parsed"),
-        F.sum(F.when(rejected, 1).otherwise(0)).cast("bigint").alias("rejected"),
-    )

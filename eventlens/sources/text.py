@@ -1,14 +1,13 @@
 """Text-file feeds: one row per line, from a folder of files (bounded) or a landing folder (stream).
 
 Lines are kept exactly as written. A stream stamps each line with its processing time on arrival
-(``arrival_time``). Files carry no arrival order of their own, so a producer that needs one writes
-it into the line or the file name; :func:`with_file_order` derives a stable order from the file
-path and the line's position in it.
+(``arrival_time``). Where the arrival order matters, :func:`feed_lines` and :func:`numbered` give
+each line its place: files in the order of their paths, then lines as they stand in the file.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
@@ -29,8 +28,35 @@ def stream_lines(spark: SparkSession, landing_dir: str, source: str | None = Non
     return df.withColumn("source", F.lit(source)) if source else df
 
 
-def with_file_order(lines: DataFrame) -> DataFrame:
-    """Add ``file`` and ``seq``: the file path and a 64-bit order (split index, then position in
-    the split) that repeats on re-reads as long as the files and the split size stay the same."""
-    return (lines.withColumn("file", F.input_file_name())
-            .withColumn("seq", F.monotonically_increasing_id()))
+def _placed(texts: DataFrame) -> DataFrame:
+    """``line``, ``source`` (the name of the file's folder) and the part of the file it is in."""
+    file = F.col("_metadata.file_path")
+    return texts.select(F.col("value").alias("line"), F.regexp_extract(file, r"([^/]+)/[^/]+\z", 1).alias("source"),
+                        file.alias("file"), F.col("_metadata.file_block_start").alias("part"))
+
+
+def numbered(lines: DataFrame, first: int = 0) -> DataFrame:
+    """``seq``, ``source`` and ``line``: lines counted from ``first`` in file order, without gaps.
+
+    Spark reads large files in parts and not in the order of their names. So lines are counted
+    within each part and start after the lines of all earlier parts; only the table with one row per
+    part is ordered as a whole.
+    """
+    place = ["file", "part"]
+    earlier = Window.orderBy(*place).rowsBetween(Window.unboundedPreceding, -1)
+    starts = lines.groupBy(*place).agg(F.count(F.lit(1)).alias("lines")).select(
+        *place, F.coalesce(F.sum("lines").over(earlier), F.lit(0)).alias("start"))
+    nth = F.row_number().over(Window.partitionBy(*place).orderBy("at"))
+    return lines.withColumn("at", F.monotonically_increasing_id()).join(starts, place).select(
+        (F.lit(first - 1) + F.col("start") + nth).cast("bigint").alias("seq"), "source", "line")
+
+
+def feed_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """``seq``, ``source`` and ``line`` of all text files in ``folder``, which has one folder per feed."""
+    return numbered(_placed(spark.read.text(f"{folder.rstrip('/')}/*")))
+
+
+def stream_feed_lines(spark: SparkSession, folder: str, max_files_per_trigger: int = 1000) -> DataFrame:
+    """Lines of text files landing in the feeds' folders; each micro-batch is to be ``numbered``."""
+    reader = spark.readStream.format("text").option("maxFilesPerTrigger", max_files_per_trigger)
+    return _placed(reader.load(f"{folder.rstrip('/')}/*"))

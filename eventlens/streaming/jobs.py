@@ -8,6 +8,8 @@ need micro-batches in arrival (``seq``) order; inside a micro-batch the processo
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -16,6 +18,7 @@ from eventlens import sinks
 from eventlens.functions.times import local_day, with_event_time
 from eventlens.sources import lines as L
 from eventlens.sources.tables import SCHEMAS
+from eventlens.sources.text import numbered, stream_feed_lines
 from eventlens.streaming import processors as P
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -304,6 +307,8 @@ def start_delayed_followups(spark: SparkSession, landing_dir: str, out_dir: str,
 
 # ---- raw line ingestion -----------------------------------------------------------------------
 
+# Room for the arrival numbers of one micro-batch of text lines.
+LINES_PER_BATCH = 1 << 40
 INGEST_TABLES = {
     "user_behavior": "user_behavior",
     "ad_clicks": "ad_clicks",
@@ -319,10 +324,23 @@ def start_line_ingest(spark: SparkSession, landing_dir: str, out_dir: str, check
     Each micro-batch is persisted once and written to ``<table>/batch_id=<n>``; a batch replayed
     after a restart skips the folders it already committed, so nothing is written twice.
     """
-    lines = read_landing(spark, landing_dir, "raw_lines")
+    return _start_ingest(read_landing(spark, landing_dir, "raw_lines"), out_dir, checkpoint_dir, available_now)
+
+
+def start_text_ingest(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
+                      available_now: bool = True) -> StreamingQuery:
+    """Parse text files landing in one folder per feed into four typed tables and a quarantine.
+
+    ``seq`` rises with the micro-batch, then the files' paths, then the lines in each file.
+    """
+    return _start_ingest(stream_feed_lines(spark, landing_dir), out_dir, checkpoint_dir, available_now,
+                         lambda batch, batch_id: numbered(batch, batch_id * LINES_PER_BATCH))
+
 
+def _start_ingest(lines: DataFrame, out_dir: str, checkpoint_dir: str, available_now: bool,
+                  prepare: Callable[[DataFrame, int], DataFrame] = lambda batch, _: batch) -> StreamingQuery:
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        batch = prepare(batch, batch_id).persist()
         try:
             for feed, table in INGEST_TABLES.items():
                 sinks.write_batch_once(L.parse_feed(batch, feed), f"{out_dir}/{table}/batch_id={batch_id}")
@@ -368,4 +386,5 @@ STREAM_JOBS = {
     "rising_level_alerts": start_rising_level_alerts,
     "delayed_followups": start_delayed_followups,
     "line_ingest": start_line_ingest,
+    "text_ingest": start_text_ingest,
 }

@@ -14,7 +14,7 @@ def out_dir():
     return tempfile.mkdtemp(prefix="eventlens-jobs-")
 
 
-@pytest.mark.parametrize("name", list(JOBS))
+@pytest.mark.parametrize("name", [name for name in JOBS if name != "text_ingest"])
 def test_job_writes(spark, sf001, out_dir, name):
     JOBS[name](spark, sf001, f"{out_dir}/{name}")
 
@@ -63,3 +63,22 @@ def test_preview_prints_a_labelled_table(spark, capsys):
     sinks.preview(spark.createDataFrame([(1, "a")], "n int, s string"), label="main")
     out = capsys.readouterr().out
     assert "channel" in out and "main" in out
+
+
+def test_text_files_become_tables_in_file_order(spark, tmp_path):
+    """Spark reads the larger file first; its lines still come second. The lines are made up."""
+    from eventlens.__main__ import main
+    from eventlens.streaming.jobs import STREAM_JOBS, run_to_end
+
+    feed = tmp_path / "in" / "sensors"
+    feed.mkdir(parents=True)
+    (feed / "part-0.txt").write_text("a,1,10\nbad\nb,2,20\n")
+    (feed / "part-1.txt").write_text("".join(f"c,{i},{i}\n" for i in range(500)))
+    want = [(0, "a"), (2, "b"), *((3 + i, "c") for i in range(500))]
+
+    assert main(["text_ingest", str(tmp_path / "in"), str(tmp_path / "batch")]) == 0
+    run_to_end(STREAM_JOBS["text_ingest"](spark, str(tmp_path / "in"), str(tmp_path / "stream"), str(tmp_path / "cp")))
+    for out in ("batch", "stream"):
+        rows = spark.read.parquet(str(tmp_path / out / "sensors")).orderBy("seq").collect()
+        assert [(r.seq, r.id) for r in rows] == want
+        assert [r.vc for r in rows[2:]] == list(range(500))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from eventlens.functions.text import split_fields, strict_integer
 from eventlens.functions.times import local_day, parse_local, render_local
 from eventlens.operators import alerts, lateness, quota, running
+from eventlens.operators.scan import with_chunks
 from eventlens.plans.tokens import tokens
 from eventlens.plans.traffic import hourly_page_views, page_views
 from eventlens.sources import lines as L
@@ -262,3 +263,13 @@ def test_line_breaks_are_text(spark):
         strict_integer(F.col("t"), "int").alias("n"), F.size(split_fields("t")).alias("fields"), invalid.alias("invalid")).collect()
     assert all(r.n is None and r.invalid for r in rows)
     assert [r.fields for r in rows] == [1, 1, 1, 2, 3, 1]
+
+
+@pytest.mark.parametrize("seqs", [
+    [*range(5000), 10**15], [*range(0, 3000), *range(10**9, 10**9 + 3000)], [i * 79 for i in range(5000)], [-5, -1, 0, 3]])
+def test_no_arrival_chunk_exceeds_its_target(spark, seqs):
+    """One far-off, clustered, sparse and negative arrival numbers."""
+    chunks = with_chunks(spark.createDataFrame([(s,) for s in seqs], "seq long"), "seq", rows_per_chunk=100)
+    sizes = [r["count"] for r in chunks.groupBy("_chunk").count().collect()]
+    assert max(sizes) <= 100
+    assert len(sizes) <= 2 * len(seqs) / 100 + 2

@@ -46,11 +46,11 @@ def test_top_n_is_limited_before_the_shuffle(spark, sf001):
 
 
 def test_global_watermark_scan_is_partitioned_by_arrival_chunk(spark, sf001):
-    """The late-data scan has no key, yet its rows are shuffled by arrival chunk; only the small
-    per-chunk carry table is broadcast."""
+    """The late-data scan has no key, yet its rows are shuffled by arrival chunk. Nothing is
+    broadcast on a promise: Spark decides by the size of the table with one row per chunk."""
     plan = plan_of(sensors.route_late_readings(spark, sf001))
     assert "hashpartitioning(_chunk" in plan
-    assert "BroadcastExchange" in plan
+    assert "ResolvedHint" not in plan and "strategy=broadcast" not in plan
 
 
 def test_running_rules_partition_by_key_and_chunk(spark, sf001):
@@ -59,3 +59,8 @@ def test_running_rules_partition_by_key_and_chunk(spark, sf001):
 
     plan = plan_of(sensors.running_level_sum(spark, sf001))
     assert re.search(r"Exchange hashpartitioning\(id#\d+, _chunk#\d+L", plan)
+
+
+def test_lines_are_split_once(spark, sf001):
+    plan = ingest.ingest_line_rejects(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("split(") == 1
