@@ -22,7 +22,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written as Parquet to a new shared folder and read back: computed once, and not
     recomputed from its source when an executor is lost."""
     path = f"{shared_folder(df.sparkSession)}/{name}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    df.write.parquet(path, compression="zstd")
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
