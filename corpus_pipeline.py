@@ -40,7 +40,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep what the mix takes of each source; ``taken`` words of a document, repeats counted."""
     weighted = with_quality_weight(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    taken = mix_sources(weighted, F.col("weight")).where("taken > 0").select("doc_id", "taken")
+    taken = mix_sources(weighted, F.col("weight"), F.col("n_words")).where("taken > 0").select("doc_id", "taken")
     return docs.join(taken, "doc_id").select(*docs.columns, "taken")
 
 

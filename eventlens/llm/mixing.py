@@ -37,19 +37,24 @@ def source_targets(sources: DataFrame, most: int = MOST) -> DataFrame:
             .withColumn("target", F.least(F.col("limit").cast("double"), F.col("level") * F.col("share"))).drop("limit", "level"))
 
 
-def mix_sources(docs: DataFrame, weight: Column | None = None, seed: int = SEED) -> DataFrame:
+def word_count() -> Column:
+    """Number of words in ``text``; 0 for a null or blank one."""
+    text = F.btrim("text", F.lit(SPACES))
+    return F.when(text != "", F.size(F.split(text, GAP))).otherwise(0).cast("long")
+
+
+def mix_sources(docs: DataFrame, weight: Column | None = None, size: Column | None = None, seed: int = SEED) -> DataFrame:
     """How many words of each row of ``docs`` (``doc_id``, ``text``, ``source``) the mix takes:
     ``doc_id``, ``size``, ``source_size``, ``target`` and ``taken``.
 
     ``weight`` is a document's quality weight, 1 by default; without a positive one a document comes
-    last. Sources weigh 1, 2, 3, repeating in code-point order, null last. A null or blank text has
+    last. ``size`` replaces the count of words in ``text`` where it is known. Sources weigh 1, 2, 3, repeating in code-point order, null last. A null or blank text has
     no words and none are taken. Repeated rows are documents of their own.
     """
     weight = F.lit(1.0) if weight is None else weight.cast("double")
     unit = (F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 11) + 0.5) / float(1 << 53)
-    text = F.btrim("text", F.lit(SPACES))
     rows = stored(docs.select(
-        "doc_id", "source", F.when(text != "", F.size(F.split(text, GAP))).otherwise(0).cast("long").alias("size"),
+        "doc_id", "source", (word_count() if size is None else size).alias("size"),
         F.when(weight > 0, -F.log(unit) / weight).otherwise(F.lit(float("inf"))).alias("key")), "sizes")
 
     sources = rows.groupBy("source").agg(F.sum("size").alias("source_size"), F.ceil(F.count(F.lit(1)) / RANGE_ROWS).alias("ranges"))
@@ -72,13 +77,14 @@ def mix_sources(docs: DataFrame, weight: Column | None = None, seed: int = SEED)
 
 
 def with_quality_weight(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Add ``weight``: 2 for documents labelled good, 1/2 for bad ones and 1 without a label."""
+    """``doc_id``, ``source``, ``n_words`` and ``weight``: 2 for documents labelled good, 1/2 for bad
+    ones and 1 without a label. Words are counted first, so that no text is shuffled."""
     labels = labels.groupBy("doc_id").agg(F.min("quality").alias("quality"))
-    return docs.select("doc_id", "text", "source").join(labels, "doc_id", "left").withColumn(
+    return docs.select("doc_id", "source", word_count().alias("n_words")).join(labels, "doc_id", "left").withColumn(
         "weight", F.when(F.col("quality") == 1, 2.0).when(F.col("quality") == 0, 0.5).otherwise(1.0))
 
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mix of the whole ``documents`` table, weighted by its quality labels."""
     docs = with_quality_weight(spark.read.parquet(f"{data_dir}/documents.parquet"), spark.read.parquet(f"{data_dir}/labels.parquet"))
-    return mix_sources(docs, F.col("weight"))
+    return mix_sources(docs, F.col("weight"), F.col("n_words"))
