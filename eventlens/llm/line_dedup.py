@@ -1,16 +1,12 @@
-"""Remove passages that an earlier document already has, by pairwise line alignment.
-
-Lines of prose can be whole paragraphs, so they are divided at sentence ends; otherwise one changed
-word would protect all the copied text around it. "Line" below means such a part.
-
-A document is paired with earlier ones through the lines they share. Each shared line names its
-*source*, the smallest doc_id that holds it, so a line in a million documents makes a million pairs
-and not their square. A line may be boilerplate inside a longer copied passage, with another source
-than the lines around it; therefore it is also tried against the source of the rarest shared line
-shortly before and after it. Each pair is aligned as in patience diff: matching lines are reduced to
-a longest run that is in order in both documents. Aligned lines that follow each other form blocks,
-and a block of ``min_words`` or more is deleted from the later document. A block's text stays where
-it first occurred.
+"""Remove passages that an earlier document already has, wherever they stand in either of the two.
+
+A passage is a run of ``min_words`` words or more, whatever the lines and sentences around it. All
+runs of ``min_words`` words are compared through their hashes, and each is kept in the smallest
+doc_id that holds it. So a passage is found if its order, its surroundings or the number of its copies changed.
+
+Most runs occur in one document only and need not be compared. Every run therefore names one of the
+shorter runs inside it, the one with the smallest hash. Neighbouring runs mostly name the same, so
+these *marks* are few. Only runs whose mark occurs in several documents are compared.
 """
 
 from __future__ import annotations
@@ -18,18 +14,27 @@ from __future__ import annotations
 import re
 from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import groupby
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.llm.stored import stored
 
 MIN_WORDS = 20
-NEARBY = 8
+# Fewer copied words at the edge of a sentence that is otherwise new stay with it.
+MIN_PART = 5
 SPACE = r"[\x20\x09\x0B-\x0D]+"
+WORD = r"[^\x20\x09-\x0D]+"
 # Where a text is divided: line breaks, and the space after a sentence.
 BREAK = rf"\n|(?<=[.!?]){SPACE}"
+# Bytes of text that are hashed at once; a longer text is hashed alone.
+CHUNK = 1 << 20
+BASE, STEP = 0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93
+BYTE_VALUES = np.random.RandomState(7).randint(1, 1 << 62, 256, dtype=np.uint64)
+BYTE_VALUES[[9, 10, 11, 12, 13, 32]] = 0
 
 
 def ordered_matches(matches: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -53,75 +58,130 @@ def ordered_matches(matches: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return out[::-1]
 
 
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Runs of aligned lines that follow each other in both documents: first and last line, words."""
+def _mixed(values: np.ndarray) -> np.ndarray:
+    values = (values ^ (values >> np.uint64(32))) * np.uint64(STEP)
+    return values ^ (values >> np.uint64(29))
+
+
+def _run_hashes(words: np.ndarray, size: int) -> np.ndarray:
+    """Hash of the ``size`` words from each word on."""
+    n = len(words) - size + 1
+    out = np.zeros(n, np.uint64)
+    for i in range(size):
+        out = out * np.uint64(BASE) + words[i:i + n]
+    return _mixed(out)
+
+
+def _word_hashes(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of every word of the texts that ``bounds`` divides ``data`` into, and where each begins."""
+    values = BYTE_VALUES[data]
+    first = values != 0
+    after = first[:-1].copy()
+    after[bounds[(bounds > 0) & (bounds < len(data))] - 1] = False
+    first[1:] &= ~after
+    begins = np.flatnonzero(first)
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(values * np.cumprod(np.full(len(data), BASE, np.uint64)), out=sums[1:])
+    back = np.cumprod(np.full(len(data), pow(BASE, -1, 1 << 64), np.uint64))
+    return _mixed((sums[np.append(begins[1:], len(data))] - sums[begins]) * back[begins]), begins
+
+
+def _runs(texts: pa.Array, min_words: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Every run of ``min_words`` words: number of its text, its first word, its hash and its mark."""
+    texts = texts.fill_null("").cast(pa.large_string())
+    bounds = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
+    size = (min_words + 2) // 3
+    begin = 0
+    while begin < len(texts):
+        end = max(begin + 1, int(np.searchsorted(bounds, bounds[begin] + CHUNK, "right")) - 1)
+        near = bounds[begin:end + 1] - bounds[begin]
+        if near[-1]:
+            data = np.frombuffer(texts.buffers()[2], np.uint8)[bounds[begin]:bounds[end]]
+            words, places = _word_hashes(data, near)
+            if len(words) >= min_words:
+                text = np.searchsorted(near, places, "right") - 1
+                same = text[:len(text) - min_words + 1] == text[min_words - 1:]
+                short = _run_hashes(words, size)
+                marks = short[:len(same)]
+                for i in range(1, min_words - size + 1):
+                    marks = np.minimum(marks, short[i:i + len(same)])
+                number = np.arange(len(words)) - np.searchsorted(text, text)
+                at = np.flatnonzero(same)
+                yield begin + text[at], number[at], _run_hashes(words, min_words)[at].view(np.int64), marks[at].view(np.int64)
+        begin = end
+
+
+def _marks(min_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        out: list[tuple[int, int, int, int, int]] = []
-        for row in batch.to_pylist():
-            words = {m["line"]: m["words"] for m in row["matches"]}
-            run: list[tuple[int, int]] = []
-            for match in [*ordered_matches([(m["line"], m["other"]) for m in row["matches"]]), (-1, -1)]:
-                if run and match != (run[-1][0] + 1, run[-1][1] + 1):
-                    out.append((row["doc_id"], row["source_id"], run[0][0], run[-1][0], sum(words[i] for i, _ in run)))
-                    run = []
-                run.append(match)
-        names = ["doc_id", "source_id", "first", "last", "words"]
-        yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in out], pa.int64()) for i in range(5)], names=names)
-
-
-def repeated_blocks(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """Passages of ``docs`` (``doc_id``, ``text``) that an earlier document has too: ``doc_id``,
-    ``source_id`` (the earlier document), ``first`` and ``last`` line (numbered among the lines that
-    hold a word) and ``words``."""
-    parts = F.transform(F.split(F.regexp_replace("text", SPACE, " "), BREAK), F.trim)
-    texts = docs.where("doc_id is not null").select("doc_id", F.posexplode(F.filter(parts, lambda x: x != "")).alias("line", "value"))
-    spaces = F.length("value") - F.length(F.replace("value", F.lit(" ")))
-    lines = texts.select("doc_id", "line", F.xxhash64("value").alias("hash"), (spaces + 1).cast("long").alias("words"))
-    lines = stored(lines, "lines")
-    sources = lines.groupBy("hash").agg(
-        F.min("doc_id").alias("source"), F.max("doc_id").alias("other"), F.count(F.lit(1)).alias("uses")).where("source < other")
-    # The nth occurrence of a line in one text matches the nth in another.
-    nth = F.row_number().over(Window.partitionBy("doc_id", "hash").orderBy("line"))
-    shared = stored(lines.join(sources, "hash").withColumn("nth", nth).select(
-        "doc_id", "line", F.xxhash64("hash", "nth").alias("same"), "words", "uses", "source"), "shared-lines")
-
-    found = F.when(F.col("source") < F.col("doc_id"), F.struct("uses", "source"))
-    order = Window.partitionBy("doc_id").orderBy("line", "source")
-    tries = shared.select(
-        "doc_id", "line", "same", "words", F.array(
-            F.col("source"), F.min(found).over(order.rowsBetween(-NEARBY, -1)).source,
-            F.min(found).over(order.rowsBetween(1, NEARBY)).source).alias("sources"))
-    tries = tries.select("doc_id", "line", "same", "words", F.explode(F.array_distinct("sources")).alias("source_id")).where(
-        "source_id < doc_id")
-    places = shared.select(F.col("doc_id").alias("source_id"), "same", F.col("line").alias("other"))
-    matches = tries.join(places, ["source_id", "same"]).groupBy("doc_id", "source_id").agg(
-        F.sort_array(F.collect_list(F.struct("line", "other", "words"))).alias("matches"))
-    return matches.mapInArrow(_blocks, "doc_id bigint, source_id bigint, first bigint, last bigint, words bigint").where(
-        F.col("words") >= min_words)
-
-
-def _kept(text: str, gone: set[int]) -> str:
-    """``text`` without the lines numbered in ``gone``; a line break next to them stays one."""
+        ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
+        for text, _, _, marks in _runs(batch.column("text"), min_words):
+            new = np.append(True, (marks[1:] != marks[:-1]) | (text[1:] != text[:-1]))[:len(marks)]
+            yield pa.RecordBatch.from_arrays([pa.array(ids[text[new]]), pa.array(marks[new])], names=["doc_id", "mark"])
+
+
+def _marked_runs(min_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        ids, wanted = batch.column("doc_id").to_numpy(zero_copy_only=False), batch.column("marks")
+        for text, at, runs, marks in _runs(batch.column("text"), min_words):
+            # a mark that only another text of the chunk shares adds runs to compare, but no match
+            among = wanted.slice(text[0], text[-1] - text[0] + 1).flatten().to_numpy() if len(text) else marks
+            use = np.isin(marks, among)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(ids[text[use]]), pa.array(at[use].astype(np.int64)), pa.array(runs[use])], names=["doc_id", "at", "run"])
+
+
+def repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+    """Runs of ``min_words`` words in ``docs`` (``doc_id``, ``text``) that an earlier document has
+    too: ``doc_id``, ``at`` (the run's first word) and ``source_id`` (the first document that has it)."""
+    texts = docs.select("doc_id", "text").where("doc_id is not null")
+    marks = stored(texts.mapInArrow(lambda b: _marks(min_words, b), "doc_id bigint, mark bigint"), "marks")
+    several = marks.groupBy("mark").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
+    wanted = marks.join(several.select("mark"), "mark").groupBy("doc_id").agg(F.collect_set("mark").alias("marks"))
+    runs = stored(texts.join(wanted, "doc_id").select("doc_id", "text", "marks").mapInArrow(
+        lambda b: _marked_runs(min_words, b), "doc_id bigint, at bigint, run bigint"), "runs")
+    sources = runs.groupBy("run").agg(F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last")).where("source_id < last")
+    return runs.join(sources, "run").where("source_id < doc_id").select("doc_id", "at", "source_id")
+
+
+def _kept(text: str, gone: np.ndarray) -> tuple[str, int]:
+    """``text`` without the words marked in ``gone``, and how many lines lost words; a line break
+    next to them stays one."""
     parts = ["", *re.split(f"({BREAK})", text)]
-    keep, at, gap = [], -1, ""
+    keep, at, gap, cut, dropped = [], 0, "", 0, False
     for space, line in zip(parts[::2], parts[1::2], strict=True):
-        at += bool(line.strip(" \t\n\v\f\r"))
+        words = [m.span() for m in re.finditer(WORD, line)]
+        here = gone[at:at + len(words)]
+        at += len(words)
         gap = gap if gap == "\n" else space
-        if at not in gone:
-            keep.append(gap + line if keep else line)
-            gap = ""
-    return "".join(keep)
-
-
-def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if words:
+            dropped = bool(here.all())
+            cut += dropped
+        if dropped:
+            continue
+        if here.any():
+            runs = [(copied, [i for i, _ in run]) for copied, run in groupby(enumerate(here), lambda x: bool(x[1]))]
+            rest = [line[words[run[0]][0]:words[run[-1]][1]] for copied, run in runs if not copied or len(run) < MIN_PART]
+            if len(rest) < len(runs):
+                line, cut = " ".join(rest), cut + 1
+        keep.append(gap + line if keep else line)
+        gap = ""
+    return "".join(keep), cut
+
+
+def _without(min_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts, counts = [], []
-        for text, blocks in zip(batch.column("text").to_pylist(), batch.column("blocks").to_pylist(), strict=True):
-            gone = {i for b in blocks or () for i in range(b["first"], b["last"] + 1)}
-            counts.append(len(gone))
-            if gone:
-                text = _kept(text, gone)
+        for text, runs in zip(batch.column("text"), batch.column("runs"), strict=True):
+            text, count = text.as_py(), 0
+            if text and runs.is_valid:
+                at = runs.values.to_numpy()
+                edges = np.zeros(len(re.findall(WORD, text)) + 1, np.int64)
+                # rows that share a doc_id can be shorter than the one a run was found in
+                np.add.at(edges, np.minimum(at, len(edges) - 1), 1)
+                np.add.at(edges, np.minimum(at + min_words, len(edges) - 1), -1)
+                text, count = _kept(text, np.cumsum(edges)[:-1] > 0)
             texts.append(text)
+            counts.append(count)
         rest = [batch.column(name) for name in batch.schema.names[:-2]]
         yield pa.RecordBatch.from_arrays(
             [*rest, pa.array(texts, batch.schema.field("text").type), pa.array(counts, pa.int64())],
@@ -129,19 +189,18 @@ def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def without_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """``doc_id``, ``text`` without the blocks that earlier documents have, ``removed_lines`` and
-    ``source_ids`` (the earlier documents, ascending), for every row of ``docs``.
+    """``doc_id``, ``text`` without the passages that earlier documents have, ``removed_lines``
+    (lines deleted or shortened) and ``source_ids`` (the earlier documents, ascending), for every row of ``docs``.
 
     Null and empty texts stay as they are. Rows that share a doc_id count as one document and lose
     nothing to each other; a row without a doc_id is returned unchanged. Blank lines that follow a
     deleted line go with it. Sentences count as lines of their own.
     """
-    blocks = repeated_blocks(docs, min_words).groupBy("doc_id").agg(
-        F.sort_array(F.collect_set("source_id")).alias("source_ids"),
-        F.collect_list(F.struct("first", "last")).alias("blocks"))
-    return docs.select("doc_id", "text").join(blocks, "doc_id", "left").select(
-        "doc_id", F.coalesce("source_ids", F.array().cast("array<bigint>")).alias("source_ids"), "text", "blocks").mapInArrow(
-        _without, "doc_id bigint, source_ids array<bigint>, text string, removed_lines bigint")
+    runs = repeated_runs(docs, min_words).groupBy("doc_id").agg(
+        F.sort_array(F.collect_set("source_id")).alias("source_ids"), F.collect_list("at").alias("runs"))
+    return docs.select("doc_id", "text").join(runs, "doc_id", "left").select(
+        "doc_id", F.coalesce("source_ids", F.array().cast("array<bigint>")).alias("source_ids"), "text", "runs").mapInArrow(
+        lambda b: _without(min_words, b), "doc_id bigint, source_ids array<bigint>, text string, removed_lines bigint")
 
 
 def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,6 +29,15 @@ def test_changed_sentence_does_not_protect_its_paragraph(docs):
     assert got[2] == ("One.  Two!\n\n x. ", 0, [])
 
 
+def test_changed_words_protect_only_themselves(docs):
+    # made-up text without any sentence end
+    words = [f"w{i}" for i in range(200)]
+    changed = ["new", *words[:60], "other", *words[61:130], "more", "words", *words[150:169], "end"]
+    got = cleaned(docs(" ".join(words), " ".join(changed), " ".join(["é", *words[90:110], "ü"])))
+    assert got[1] == (" ".join(["new", "other", "more", "words", *words[150:169], "end"]), 1, [0])
+    assert got[2] == ("é ü", 1, [0])
+
+
 def test_order_counts_and_short_blocks_stay(docs):
     turned = "\n".join(reversed([line[:20] for line in PASSAGE]))
     got = cleaned(docs("\n".join(line[:20] for line in PASSAGE), turned))
