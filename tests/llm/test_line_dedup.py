@@ -1,5 +1,7 @@
 """Passages that repeat across documents."""
 
+import random
+
 from eventlens.llm.line_dedup import ordered_matches, without_repeated_lines
 
 PASSAGE = [" ".join(f"{row}{i}" for i in range(12)) for row in "pqr"]
@@ -51,3 +53,24 @@ def test_longest_rising_run():
 
 def test_empty_table(docs):
     assert cleaned(docs("a").where("false")) == {}
+
+
+def test_turned_and_repeated_passages_go(docs):
+    first, second = (". ".join(f"{row}{i} {row} {i}{row}" for i in range(12)) + "." for row in "pq")
+    got = cleaned(docs(f"{first}\n{second}", f"{second}\n{first}", "\n".join([first, "between", first, first])))
+    assert got[1] == ("", 24, [0])
+    assert got[2] == ("between", 36, [0])
+
+
+def test_every_copied_run_goes(docs):
+    rng = random.Random(4)
+    texts = [[f"{rng.randrange(10**6)}" for _ in range(90)] for _ in range(3)]
+    for _ in range(40):
+        parts = [text[at:at + rng.randint(1, 45)] for text in rng.choices(texts, k=4) for at in [rng.randrange(80)]]
+        texts.append([word for part in parts for word in [*part, f"{rng.randrange(10**6)}"]])
+    runs = lambda words: {tuple(words[i:i + 20]) for i in range(len(words) - 19)}
+    got, earlier = cleaned(docs(*map(" ".join, texts))), set()
+    for i, words in enumerate(texts):
+        assert not runs(got[i][0].split()) & earlier
+        assert bool(got[i][1]) == bool(runs(words) & earlier)
+        earlier |= runs(words)
