@@ -1,9 +1,10 @@
 """Find secrets in texts: fixed patterns, and Markov models for random strings of other forms.
 
 Patterns find assignments to password-like names, access key ids and long hexadecimal strings. Other
-long strings are judged by two character Markov models, one trained on what the patterns found in
-all texts and one on ordinary words of a bounded sample. A string whose characters follow each other
-``ODDS`` times more likely as in the first is reported as ``random``.
+long strings are judged by character Markov models. One is trained on ordinary words of a bounded
+sample. The others stand for random strings, one model for each usual alphabet: there every character
+is as likely after any other, which needs no sample and is the same for every corpus. A string whose
+characters follow each other ``ODDS`` times more likely as in a random one is reported as ``random``.
 """
 
 from __future__ import annotations
@@ -22,6 +23,9 @@ CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
 ORDINARY = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{4,19}(?![A-Za-z0-9+/_=-])"
 SAMPLE_DOCS = 2_000
 ODDS = 1000.0
+MOST = math.log(ODDS) / 4
+# Characters that random strings are drawn from, smallest set first; the last is all of ALPHABET.
+RANDOM = {"0-9": 10, "0-9a-f": 16, "0-9A-F": 16, "a-z": 26, "A-Z": 26, "A-Z2-7": 32, "0-9a-z": 36, "0-9A-Z": 36, "A-Za-z": 52, "0-9A-Za-z": 62}
 BACKOFF = 20.0
 # Kind: pattern, the group that holds the secret and its least length.
 PATTERNS = {
@@ -48,18 +52,18 @@ def _transitions(values: DataFrame) -> dict[str, float]:
     return {a + b: math.log((counts.get(a + b, 0) + BACKOFF * usual[b]) / totals[a]) for a in ALPHABET for b in ALPHABET}
 
 
-def train(random_strings: DataFrame, ordinary_strings: DataFrame) -> list[float]:
-    """Log-likelihood ratio of each pair of characters, in alphabet order; both samples have a
-    column ``values``, an array of strings."""
-    random, ordinary = _transitions(random_strings), _transitions(ordinary_strings)
-    return [random[pair] - ordinary[pair] for pair in random]
-
-
-def _score(value: Column, ratios: Column) -> Column:
-    """Sum of the ratios along a string."""
-    place = lambda at: F.instr(F.lit(ALPHABET), F.substring(value, at, F.lit(1))) - 1
-    add = lambda total, at: total + F.get(ratios, place(at) * len(ALPHABET) + place(at + 1))
-    return F.aggregate(F.sequence(F.lit(1), F.length(value) - 1), F.lit(0.0), add)
+def _score(value: Column, ordinary: Column) -> Column:
+    """Log-likelihood ratio of a string between the smallest alphabet that has all its characters,
+    which fits it best, and ``ordinary``, the log-probabilities of all pairs in alphabet order. A pair
+    that occurs again counts once and none counts more than ``MOST``, so a ruler or a repeated
+    syllable is not taken for random."""
+    size = F.lit(float(len(ALPHABET)))
+    for characters, n in reversed(RANDOM.items()):
+        size = F.when(value.rlike(f"^[{characters}]+$"), float(n)).otherwise(size)
+    pairs = F.array_distinct(_pairs(F.array(value)))
+    place = lambda pair, at: F.instr(F.lit(ALPHABET), F.substring(pair, at, 1)) - 1
+    ratio = lambda pair: -F.get(ordinary, place(pair, 1) * len(ALPHABET) + place(pair, 2)) - F.log(size)
+    return F.aggregate(pairs, F.lit(0.0), lambda total, pair: total + F.least(ratio(pair), F.lit(MOST)))
 
 
 def _joined(spans: Column) -> Column:
@@ -90,9 +94,8 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     rows = stored(docs.select("doc_id", F.sort_array(F.concat(*found)).alias("base"), match_spans(text, CANDIDATE).alias("others")), "secrets")
 
     sample = docs.select("text").orderBy(F.xxhash64("doc_id", F.lit(1)), "doc_id").limit(SAMPLE_DOCS)
-    ratios = train(rows.select(F.transform("base", lambda s: s["value"]).alias("values")),
-                   sample.select(F.regexp_extract_all(_without_secrets(text), F.lit(ORDINARY), 0).alias("values")))
-    table = F.split(F.lit(",".join(f"{x:.6f}" for x in ratios)), ",").cast("array<double>")
+    ordinary = _transitions(sample.select(F.regexp_extract_all(_without_secrets(text), F.lit(ORDINARY), 0).alias("values")))
+    table = F.split(F.lit(",".join(f"{x:.6f}" for x in ordinary.values())), ",").cast("array<double>")
     apart = lambda s: ~F.exists("base", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"]))
     random = F.filter("others", lambda s: apart(s) & (_score(s["value"], table) >= math.log(ODDS)))
     bare = lambda s: F.struct(s["start"].alias("start"), s["rank"].alias("rank"), s["kind"].alias("kind"), s["end"].alias("end"))

@@ -53,6 +53,20 @@ def test_secrets(docs):
     assert spans(4) == spans(5) == spans(6) == []
 
 
+def test_random_strings_are_found_among_many_hexadecimal_ones(docs):
+    # none of these strings is a real credential: all are made up for the test
+    rng = random.Random(2)
+    digits, letters = "0123456789", "abcdefghijklmnopqrstuvwxyz"
+    draw = lambda n, characters: "".join(rng.choice(characters) for _ in range(n))
+    loose = [draw(32, characters) for characters in (digits + letters + letters.upper(), letters.upper() + "234567", digits + letters) for _ in range(10)]
+    known = [" ".join(draw(32, "0123456789abcdef") for _ in range(500)) for _ in range(20)]
+    plain = ["ordinary identifiers follow reading habits Under CAPITAL letters 1234 jump-quickly over_lazy boxes vex " * 20] * 20
+    calm = ["-" * 40, "=" * 30, "ha" * 15, "a" * 25, "identifiers-follow-reading-habits"]
+    rows = {r.doc_id: r.n_random for r in find_secrets(docs(*loose, *calm, *known, *plain)).collect()}
+    assert sum(rows[i] for i in range(len(loose))) >= 29
+    assert [rows[len(loose) + i] for i in range(len(calm))] == [0] * len(calm)
+
+
 def test_pseudonyms_keep_format_and_links(docs):
     # made-up numbers; the card number has a valid check digit
     texts = ["card 4539578763621486, +1 (555) 123-4567", "again 4539578763621486", "4539578763621487 999.1.1.1 2001-02-30", "1999-12-31", None, ""]
