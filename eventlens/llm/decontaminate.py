@@ -33,11 +33,13 @@ def _n_words(text: Column) -> Column:
 
 
 def _windows(items: DataFrame, width: int) -> DataFrame:
-    """``item_id``, ``start`` (word of the item) and ``words`` of every window."""
-    words = items.select("item_id", F.filter(_words(F.col("text")), lambda w: w != "").alias("words")).where(F.size("words") > 0)
+    """``item``, ``item_id``, ``start`` (word of the item) and ``words`` of every window. ``item`` numbers
+    the different texts, as an item_id can be missing or have several."""
+    items = stored(items.select("item_id", "text").distinct().withColumn("item", F.monotonically_increasing_id()), "items")
+    words = items.select("item", "item_id", F.filter(_words(F.col("text")), lambda w: w != "").alias("words")).where(F.size("words") > 0)
     starts = F.sequence(F.lit(0), F.greatest(F.lit(0), F.size("words") - width))
-    return words.select("item_id", "words", F.explode(starts).alias("start")).select(
-        "item_id", "start", F.slice("words", F.col("start") + 1, F.lit(width)).alias("words"))
+    return words.select("item", "item_id", "words", F.explode(starts).alias("start")).select(
+        "item", "item_id", "start", F.slice("words", F.col("start") + 1, F.lit(width)).alias("words"))
 
 
 def _postings(docs: DataFrame, terms: DataFrame) -> DataFrame:
@@ -67,18 +69,18 @@ def phrase_matches(docs: DataFrame, items: DataFrame, width: int = WIDTH) -> Dat
     uses = _postings(docs, wanted).groupBy("term").agg(F.count(F.lit(1)).alias("uses"))
     uses = stored(terms.join(uses, "term", "left").select("word", "term", F.coalesce("uses", F.lit(0)).alias("uses")), "term-uses")
 
-    rarest = Window.partitionBy("item_id", "start").orderBy("uses", "offset")
-    anchors = windows.select("item_id", "start", F.size("words").alias("size"), F.posexplode("words").alias("offset", "word")).join(
+    rarest = Window.partitionBy("item", "start").orderBy("uses", "offset")
+    anchors = windows.select("item", "start", F.size("words").alias("size"), F.posexplode("words").alias("offset", "word")).join(
         uses, "word").withColumn("rank", F.row_number().over(rarest)).where("rank <= 2")
-    anchors = anchors.groupBy("item_id", F.expr("start + offset").alias("place"), "term").agg(F.max("uses").alias("uses"))
+    anchors = anchors.groupBy("item", F.expr("start + offset").alias("place"), "term").agg(F.max("uses").alias("uses"))
     anchors = stored(anchors.where("uses > 0"), "anchors")
     postings = _postings(docs, broadcast_up_to(stored(anchors.select("term").distinct(), "anchor-terms"), BROADCAST_TERMS))
     begins = postings.join(broadcast_up_to(anchors, BROADCAST_TERMS), "term").groupBy(
-        "doc_id", "item_id", F.expr("at - place").alias("begin")).agg(F.count(F.lit(1)).alias("anchors"))
-    single = windows.groupBy("item_id").agg(F.min(F.size("words")).alias("size"))
-    begins = stored(begins.join(single, "item_id").where("anchors >= least(2, size)").select("doc_id", "item_id", "begin"), "candidates")
+        "doc_id", "item", F.expr("at - place").alias("begin")).agg(F.count(F.lit(1)).alias("anchors"))
+    single = windows.groupBy("item").agg(F.min(F.size("words")).alias("size"))
+    begins = stored(begins.join(single, "item").where("anchors >= least(2, size)").select("doc_id", "item", "begin"), "candidates")
 
-    tried = begins.join(windows, "item_id").where("begin + start >= 0").groupBy("doc_id").agg(F.collect_list(F.struct(
+    tried = begins.join(windows, "item").where("begin + start >= 0").groupBy("doc_id").agg(F.collect_list(F.struct(
         F.expr("begin + start").alias("start"), F.expr("begin + start + size(words)").alias("end"), "item_id", "words")).alias("tried"))
     same = lambda words, t: F.slice(words, t["start"] + 1, t["end"] - t["start"]) == t["words"]
     exact = bound(_words(F.col("text")), lambda words: F.filter("tried", lambda t: same(words, t)))
@@ -92,6 +94,7 @@ def contamination(docs: DataFrame, items: DataFrame, width: int = WIDTH) -> Data
     (ascending as text) and ``contaminated`` (hits make up 5 % of the words or more).
 
     Null and empty texts have no words and are clean. Rows that share a doc_id are one document.
+    Repeated items count once, an item_id can have several texts, and a missing one is listed as null.
     """
     hits = phrase_matches(docs, items, width).groupBy("doc_id").agg(F.max_by("hits", F.size("hits")).alias("hits"))
     found = hits.select(

@@ -109,3 +109,12 @@ def test_contamination_equals_model(spark, docs):
     assert {r.doc_id: (r.n_words, r.n_hit, r.item_ids, r.contaminated) for r in rows} == {
         i: contaminated(t, items) for i, t in enumerate(texts)}
     assert contamination(docs("a b"), table.where("false")).first().n_hit == 0
+
+
+def test_repeated_and_unnamed_items_are_found(spark, docs):
+    words = [f"w{i}" for i in range(40)]
+    items = [(1, "short item"), (1, "short item"), (2, " ".join(words[:15])), (2, " ".join(words[20:35])), (2, "two words"), (None, "no name")]
+    table = spark.createDataFrame(items, "item_id bigint, text string")
+    rows = contamination(docs("a short item", " ".join(words[:13]), " ".join(words[20:33]), "two words", "no name", "short"), table).collect()
+    assert {r.doc_id: (r.n_hit, r.item_ids) for r in rows} == {
+        0: (2, ["1"]), 1: (13, ["2"]), 2: (13, ["2"]), 3: (2, ["2"]), 4: (2, [None]), 5: (0, [])}
