@@ -8,8 +8,8 @@ pass. Run one from the command line with ``python -m eventlens <job> <data_dir>
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +18,7 @@ from eventlens.operators import lateness
 from eventlens.plans import ads, regions, sensors, tokens, traffic
 from eventlens.sources import lines as L
 from eventlens.sources.tables import raw_lines, sensor_readings
-from eventlens.sources.text import feed_lines
+from eventlens.sources.text import feed_lines, file_parts, numbered
 
 
 def _single(query: Callable[[SparkSession, str], DataFrame], table: str) -> Callable[[SparkSession, str, str], None]:
@@ -74,31 +74,43 @@ def rising_alerts(spark: SparkSession, data_dir: str, out_dir: str) -> None:
 
 
 def line_ingest(spark: SparkSession, data_dir: str, out_dir: str, fail_on_malformed: bool = False) -> None:
-    """Four typed tables from the raw feeds and the quarantine of rejected lines.
-
-    The line table is kept on the executors' disks for the five writes, so the source is scanned
-    once; blocks lost with an executor are recomputed from the source.
-    """
+    """Four typed tables from the raw feeds and the quarantine of rejected lines. Each table's write
+    reads only its own feed's lines."""
     _write_feeds(raw_lines(spark, data_dir), out_dir, fail_on_malformed)
 
 
 def text_ingest(spark: SparkSession, data_dir: str, out_dir: str, fail_on_malformed: bool = False) -> None:
     """Typed tables and quarantine from text files, in one folder per feed under ``data_dir``.
 
-    ``seq`` follows the files' paths, then the lines in each file. Lines in a folder that is no feed
-    go to the quarantine.
+    ``seq`` is a feed's own count of lines, by the day in the files' names, then their paths, then the
+    lines in each file. Lines in a folder that is no feed go to the quarantine. The lines as read stay
+    in ``lines`` and ``file_parts``, from which :func:`ingested_lines` tells what became of each.
     """
-    _write_feeds(feed_lines(spark, data_dir), out_dir, fail_on_malformed)
+    sinks.write_table(feed_lines(spark, data_dir), f"{out_dir}/lines")
+    lines = spark.read.parquet(f"{out_dir}/lines")
+    sinks.write_table(file_parts(lines), f"{out_dir}/file_parts")
+    _write_feeds(numbered(lines, spark.read.parquet(f"{out_dir}/file_parts")), out_dir, fail_on_malformed)
 
 
 def _write_feeds(lines: DataFrame, out_dir: str, fail_on_malformed: bool) -> None:
-    lines = lines.persist(StorageLevel.DISK_ONLY)
-    try:
-        for feed in L.FEEDS:
-            sinks.write_table(L.parse_feed(lines, feed, fail_on_malformed), f"{out_dir}/{feed}")
-        sinks.write_table(L.line_rejects(lines), f"{out_dir}/line_rejects")
-    finally:
-        lines.unpersist()
+    for feed in L.FEEDS:
+        sinks.write_table(L.parse_feed(lines, feed, fail_on_malformed), f"{out_dir}/{feed}")
+    sinks.write_table(L.line_rejects(lines), f"{out_dir}/{L.REJECTS}")
+
+
+def ingested_lines(spark: SparkSession, out_dir: str) -> DataFrame:
+    """What became of each text line, from the tables that text ingestion wrote under ``out_dir``:
+    ``source``, ``file_day``, ``line_no``, ``line``, ``seq``, ``event_time`` as in the typed table (in
+    the feed's own unit) and ``reason`` if the line is in the quarantine."""
+    tables = [spark.read.parquet(f"{out_dir}/{name}").select(
+        F.lit(name).alias("source"), "seq", F.col(feed.time_column).alias("event_time"), F.lit(None).cast("string").alias("reason"))
+        for name, feed in L.FEEDS.items()]
+    rejects = spark.read.parquet(f"{out_dir}/{L.REJECTS}").select(
+        "source", "seq", F.lit(None).cast("bigint").alias("event_time"), "reason")
+    landed = reduce(DataFrame.unionByName, tables, rejects)
+    lines = numbered(spark.read.parquet(f"{out_dir}/lines"), spark.read.parquet(f"{out_dir}/file_parts"))
+    return lines.join(landed, ["source", "seq"]).select(
+        "source", "file_day", "line_no", "line", "seq", "event_time", "reason")
 
 
 def sensor_lines_lenient(spark: SparkSession, data_dir: str, out_dir: str) -> None:

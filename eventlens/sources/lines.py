@@ -23,6 +23,9 @@ TOO_FEW_FIELDS = "too_few_fields"
 BAD_NUMBER = "bad_number"
 UNKNOWN_SOURCE = "unknown_source"
 
+# Name of the table of rejected lines, beside the feeds' typed tables.
+REJECTS = "line_rejects"
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -35,6 +38,11 @@ class Feed:
     def min_fields(self) -> int:
         return max(pos for _, pos, _ in self.columns)
 
+    @property
+    def time_column(self) -> str:
+        """The feed's event time, in seconds or milliseconds."""
+        return next(name for name, _, _ in self.columns if name in ("ts_s", "ts_ms"))
+
 
 # The four feeds and their positional fields.
 FEEDS = {

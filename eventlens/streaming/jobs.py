@@ -18,7 +18,7 @@ from eventlens import sinks
 from eventlens.functions.times import local_day, with_event_time
 from eventlens.sources import lines as L
 from eventlens.sources.tables import SCHEMAS
-from eventlens.sources.text import numbered, stream_feed_lines
+from eventlens.sources.text import file_parts, numbered, stream_feed_lines, with_position
 from eventlens.streaming import processors as P
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -54,6 +54,13 @@ def _start(df: DataFrame, out_dir: str, checkpoint_dir: str, mode: str = "append
     return w.start()
 
 
+def _start_batches(df: DataFrame, write_batch: Callable[[DataFrame, int], None], checkpoint_dir: str,
+                   mode: str = "append", available_now: bool = True) -> StreamingQuery:
+    w = df.writeStream.outputMode(mode).foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir)
+    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 second")
+    return w.start()
+
+
 def run_to_end(query: StreamingQuery, timeout_s: float | None = None) -> None:
     """Wait for an ``availableNow`` query to finish its input. With ``timeout_s``, a query that is
     still running then is stopped and a TimeoutError raised."""
@@ -178,13 +185,8 @@ def start_sensor_window_revisions(spark: SparkSession, landing_dir: str, out_dir
     counts = r.groupBy("id", F.window("event_time", "5 seconds")).agg(F.count(F.lit(1)).alias("count"))
     counts = counts.select("id", *_window_cols("5 seconds"), "count")
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        sinks.write_batch_once(batch, f"{out_dir}/batch_id={batch_id}")
-
-    w = (counts.writeStream.outputMode("update").foreachBatch(write_batch)
-         .option("checkpointLocation", checkpoint_dir))
-    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 second")
-    return w.start()
+    return _start_batches(counts, lambda batch, n: sinks.write_batch_once(batch, f"{out_dir}/batch_id={n}"),
+                          checkpoint_dir, "update", available_now)
 
 
 def region_window_counts_stream(events: DataFrame, delay: str = "1 second") -> DataFrame:
@@ -307,50 +309,43 @@ def start_delayed_followups(spark: SparkSession, landing_dir: str, out_dir: str,
 
 # ---- raw line ingestion -----------------------------------------------------------------------
 
-# Room for the arrival numbers of one micro-batch of text lines.
-LINES_PER_BATCH = 1 << 40
-INGEST_TABLES = {
-    "user_behavior": "user_behavior",
-    "ad_clicks": "ad_clicks",
-    "sensors": "sensors",
-    "region_events": "region_events",
-}
+
+def _write_feeds(lines: DataFrame, out_dir: str, batch_id: int) -> None:
+    for feed in L.FEEDS:
+        sinks.write_batch_once(L.parse_feed(lines, feed), f"{out_dir}/{feed}/batch_id={batch_id}")
+    sinks.write_batch_once(L.line_rejects(lines), f"{out_dir}/{L.REJECTS}/batch_id={batch_id}")
 
 
 def start_line_ingest(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
                       available_now: bool = True) -> StreamingQuery:
     """Parse a landing folder of raw lines into four typed tables and a quarantine.
 
-    Each micro-batch is persisted once and written to ``<table>/batch_id=<n>``; a batch replayed
-    after a restart skips the folders it already committed, so nothing is written twice.
+    Each micro-batch is written to ``<table>/batch_id=<n>``; a batch replayed after a restart skips
+    the folders it already committed, so nothing is written twice.
     """
-    return _start_ingest(read_landing(spark, landing_dir, "raw_lines"), out_dir, checkpoint_dir, available_now)
+    lines = read_landing(spark, landing_dir, "raw_lines")
+    return _start_batches(lines, lambda batch, n: _write_feeds(batch, out_dir, n), checkpoint_dir, available_now=available_now)
 
 
 def start_text_ingest(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
                       available_now: bool = True) -> StreamingQuery:
     """Parse text files landing in one folder per feed into four typed tables and a quarantine.
 
-    ``seq`` rises with the micro-batch, then the files' paths, then the lines in each file.
+    ``seq`` goes on counting a feed's lines across micro-batches and restarts, by the day in the
+    files' names, then their paths, then the lines in each file. Files are taken in the order in
+    which they landed. A micro-batch first stores its lines as read; everything else is worked out
+    from these, so a batch that was stopped in between and runs again gives every line the same
+    number. The number to go on from is in the previous batch's ``file_parts``.
     """
-    return _start_ingest(stream_feed_lines(spark, landing_dir), out_dir, checkpoint_dir, available_now,
-                         lambda batch, batch_id: numbered(batch, batch_id * LINES_PER_BATCH))
-
-
-def _start_ingest(lines: DataFrame, out_dir: str, checkpoint_dir: str, available_now: bool,
-                  prepare: Callable[[DataFrame, int], DataFrame] = lambda batch, _: batch) -> StreamingQuery:
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = prepare(batch, batch_id).persist()
-        try:
-            for feed, table in INGEST_TABLES.items():
-                sinks.write_batch_once(L.parse_feed(batch, feed), f"{out_dir}/{table}/batch_id={batch_id}")
-            sinks.write_batch_once(L.line_rejects(batch), f"{out_dir}/rejects/batch_id={batch_id}")
-        finally:
-            batch.unpersist()
-
-    w = lines.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir)
-    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 second")
-    return w.start()
+        folder = f"batch_id={batch_id}"
+        sinks.write_batch_once(with_position(batch), f"{out_dir}/lines/{folder}")
+        lines = spark.read.parquet(f"{out_dir}/lines/{folder}")
+        before = spark.read.parquet(f"{out_dir}/file_parts/batch_id={batch_id - 1}") if batch_id else None
+        sinks.write_batch_once(file_parts(lines, before), f"{out_dir}/file_parts/{folder}")
+        _write_feeds(numbered(lines, spark.read.parquet(f"{out_dir}/file_parts/{folder}")), out_dir, batch_id)
+
+    return _start_batches(stream_feed_lines(spark, landing_dir), write_batch, checkpoint_dir, available_now=available_now)
 
 
 def ingested_counts(spark: SparkSession, landing_dir: str, out_dir: str) -> DataFrame:
@@ -358,11 +353,11 @@ def ingested_counts(spark: SparkSession, landing_dir: str, out_dir: str) -> Data
     lines = spark.read.schema(SCHEMAS["raw_lines"]).parquet(landing_dir).groupBy("source").agg(
         F.count(F.lit(1)).alias("lines"))
     parsed = None
-    for feed, table in INGEST_TABLES.items():
-        n = spark.read.parquet(f"{out_dir}/{table}").select(F.lit(feed).alias("source"))
+    for feed in L.FEEDS:
+        n = spark.read.parquet(f"{out_dir}/{feed}").select(F.lit(feed).alias("source"))
         parsed = n if parsed is None else parsed.unionByName(n)
     parsed = parsed.groupBy("source").agg(F.count(F.lit(1)).alias("parsed"))
-    rejected = spark.read.parquet(f"{out_dir}/rejects").groupBy("source").agg(
+    rejected = spark.read.parquet(f"{out_dir}/{L.REJECTS}").groupBy("source").agg(
         F.count(F.lit(1)).alias("rejected"))
     return (lines.join(parsed, "source", "left").join(rejected, "source", "left")
             .select("source", "lines", F.coalesce("parsed", F.lit(0)).cast("bigint").alias("parsed"),
