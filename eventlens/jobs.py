@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens import sinks
-from eventlens.operators import lateness
+from eventlens.operators import lateness, upkeep
 from eventlens.plans import ads, regions, sensors, tokens, traffic
 from eventlens.sources import lines as L
 from eventlens.sources.tables import raw_lines, sensor_readings
@@ -67,6 +67,11 @@ def sensor_batches(spark: SparkSession, data_dir: str, out_dir: str) -> None:
     sinks.write_channels(main.unionByName(warn), f"{out_dir}/sensor_batches_by_arrival")
 
 
+def sensor_hours(spark: SparkSession, data_dir: str, out_dir: str) -> None:
+    """Merge the arrival days not yet in ``sensor_hours`` into that table; to be run once a day."""
+    upkeep.merge_new_days(sensor_readings(spark, data_dir), f"{out_dir}/sensor_hours")
+
+
 def rising_alerts(spark: SparkSession, data_dir: str, out_dir: str) -> None:
     """Every reading's level on the main output and the alerts that fired on the side."""
     sinks.write_table(sensors.level_echo(spark, data_dir), f"{out_dir}/level_echo")
@@ -131,6 +136,7 @@ JOBS: dict[str, Callable[..., None]] = {
     "sensor_window_counts": _single(sensors.sensor_window_counts, "sensor_window_counts"),
     "sensor_late_data": sensor_late_data,
     "sensor_batches": sensor_batches,
+    "sensor_hours": sensor_hours,
     "rising_alerts": rising_alerts,
     "dedup_sensor_readings": _single(sensors.dedup_sensor_readings, "sensor_readings_dedup"),
     "region_window_counts": _single(regions.region_window_counts, "region_window_counts"),

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from eventlens.functions.times import DEFAULT_OFFSET_S, local_day
 
 DEFAULT_LIMIT = 100
+WARN_ABOVE = 80
 QUOTA_KEYS = ("user_id", "ad_id", "local_day")
 
 

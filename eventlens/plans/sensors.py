@@ -17,9 +17,10 @@ from eventlens.functions.times import (
     render_local,
     window_start,
 )
-from eventlens.operators import alerts, lateness, running
+from eventlens.operators import alerts, fold, lateness, running, upkeep
 from eventlens.operators.topk import first_arrivals
 from eventlens.sources.tables import sensor_readings
+from eventlens.storage import new_folder
 
 SENSOR_WINDOW_MS = 5000
 DELAY_MS = 2000
@@ -83,6 +84,12 @@ def running_level_aggregate(spark: SparkSession, data_dir: str, how: str = "sum"
     return out.select("seq", "id", "vc", "running_value")
 
 
+def running_level_average(spark: SparkSession, data_dir: str, average: fold.Aggregate = fold.AVERAGE) -> DataFrame:
+    """Average level of each sensor after every reading, or any other aggregate that is passed."""
+    r = readings(spark, data_dir).select("seq", "id", "vc")
+    return fold.running_fold(r, average, out="running_avg")
+
+
 def running_top3_levels(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     """After each reading, the sensor's ``k`` highest distinct levels so far, highest first."""
     r = readings(spark, data_dir).select("seq", "id", "vc")
@@ -94,6 +101,13 @@ def final_top3_levels(spark: SparkSession, data_dir: str, k: int = 3) -> DataFra
     return running.final_top_k(readings(spark, data_dir).select("id", "vc"), k=k)
 
 
+def sensor_hourly_upkeep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly levels per sensor from a stored table that one run per arrival day keeps up to date."""
+    store = new_folder(spark, "sensor-hours")
+    upkeep.merge_new_days(readings(spark, data_dir), store)
+    return upkeep.hourly_levels(spark, store)
+
+
 def dedup_sensor_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Re-sent readings dropped: the first arrival of each (id, ts_ms, vc)."""
     return first_arrivals(readings(spark, data_dir), ["id", "ts_ms", "vc"])
@@ -398,3 +412,15 @@ SELECT id, (e - 5000) // 1000 AS window_start_s,
        CAST(sum(CASE WHEN status = 'on_time' THEN 1 ELSE 0 END) AS BIGINT) AS not_late
 FROM ({_TAGGED}) GROUP BY 1, 2
 """
+
+RUNNING_LEVEL_AVERAGE_SQL = """
+SELECT seq, id, vc, avg(vc) OVER (PARTITION BY id ORDER BY seq) AS running_avg FROM sensor_readings
+"""
+
+SENSOR_HOURLY_UPKEEP_SQL = """
+SELECT id, ts_ms - ts_ms % 3600000 AS window_start_ms, count(*) AS readings, min(vc) AS min_vc, max(vc) AS max_vc,
+       avg(vc) AS avg_vc, max(day) AS changed_on
+FROM (SELECT id, ts_ms, vc, min(DATE '1970-01-01' + CAST(floor((epoch(arrival_time) + 28800) / 86400) AS INTEGER)) AS day
+      FROM sensor_readings GROUP BY id, ts_ms, vc)
+GROUP BY 1, 2
+"""

@@ -13,6 +13,7 @@ takes the batch's name when it is complete, so an interrupted attempt is never r
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -44,13 +45,13 @@ def committed(df: DataFrame, path: str) -> bool:
     return bool(fs.exists(marker))
 
 
-def write_batch_once(df: DataFrame, path: str) -> None:
+def write_batch_once(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Write one micro-batch's rows to ``path`` unless an earlier attempt already committed them."""
     if committed(df, path):
         return
     parent, _, name = path.rstrip("/").rpartition("/")
     attempt = f"{parent}/_attempt-{name.replace('=', '-')}-{uuid.uuid4().hex}"
-    df.write.parquet(attempt)
+    df.write.partitionBy(*partition_by).parquet(attempt)
     hadoop = df.sparkSession.sparkContext._jvm.org.apache.hadoop.fs.Path
     fs = hadoop(attempt).getFileSystem(df.sparkSession.sparkContext._jsc.hadoopConfiguration())
     if fs.exists(hadoop(path)) or not fs.rename(hadoop(attempt), hadoop(path)):
