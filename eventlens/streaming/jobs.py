@@ -23,10 +23,11 @@ from eventlens.streaming import processors as P
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
-# Files per micro-batch for every landing folder; None takes all files present. Bounding it bounds
-# the rows a stateful processor sorts per key and batch. Files are taken oldest first, so with a
-# bound the producer must land files in arrival (seq) order for the per-key running rules.
-MAX_FILES_PER_TRIGGER: int | None = None
+# Files per micro-batch for every landing folder of Parquet files, unless the Spark setting
+# spark.eventlens.maxFilesPerTrigger says otherwise. It bounds the rows that a stateful processor
+# sorts per key and batch. Files are taken oldest first, so the producer must land files in arrival
+# (seq) order for the per-key running rules.
+MAX_FILES_PER_TRIGGER = 100
 
 
 def use_rocksdb_state(spark: SparkSession) -> None:
@@ -36,14 +37,10 @@ def use_rocksdb_state(spark: SparkSession) -> None:
         spark.conf.set(key, ROCKSDB)
 
 
-def read_landing(spark: SparkSession, landing_dir: str, table: str,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
+def read_landing(spark: SparkSession, landing_dir: str, table: str) -> DataFrame:
     """Stream a landing folder of Parquet files holding rows of ``table`` (schema fixed)."""
-    reader = spark.readStream.schema(SCHEMAS[table])
-    max_files_per_trigger = max_files_per_trigger or MAX_FILES_PER_TRIGGER
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(landing_dir)
+    files = spark.conf.get("spark.eventlens.maxFilesPerTrigger", str(MAX_FILES_PER_TRIGGER))
+    return spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files).parquet(landing_dir)
 
 
 def _start(df: DataFrame, out_dir: str, checkpoint_dir: str, mode: str = "append",
@@ -155,6 +152,10 @@ def start_sensor_window_counts(spark: SparkSession, landing_dir: str, out_dir: s
                   out_dir, checkpoint_dir, available_now=available_now)
 
 
+# Groups among which late routing spreads the readings of a micro-batch.
+LATE_ROUTES = 256
+
+
 def start_route_late_readings(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
                               window_ms: int = 5000, delay_ms: int = 2000, lateness_ms: int = 2000,
                               available_now: bool = True) -> StreamingQuery:
@@ -164,7 +165,8 @@ def start_route_late_readings(spark: SparkSession, landing_dir: str, out_dir: st
     r = with_event_time(read_landing(spark, landing_dir, "sensor_readings"), "ts_ms", "ms",
                         f"{delay_ms} milliseconds")
     schema = P.LATE_STATUS_SCHEMA
-    tagged = r.groupBy("id").applyInPandasWithState(
+    # no state is kept, so a busy sensor's readings need not stay together
+    tagged = r.withColumn("route", F.pmod("seq", F.lit(LATE_ROUTES))).groupBy("route").applyInPandasWithState(
         P.late_status_fn(window_ms, delay_ms, lateness_ms), outputStructType=schema,
         stateStructType="unused int", outputMode="append", timeoutConf="NoTimeout")
     w = (tagged.writeStream.format("parquet").outputMode("append").partitionBy("status")
@@ -259,27 +261,35 @@ def start_token_counts_by_arrival(spark: SparkSession, landing_dir: str, out_dir
 
 # ---- click quota ----------------------------------------------------------------------------
 
-def click_quota_stream(clicks: DataFrame, limit: int = 100, delay: str = "8 days") -> DataFrame:
-    """Daily quota on a click stream. A late click counts on its own local day; ``delay`` is how
-    far behind the highest event time a click may be. Later ones are dropped, and a day's count is
-    freed once no click of that day can count any more."""
-    c = (with_event_time(clicks.withColumn("local_day", local_day("ts_s")), "ts_s", "s", delay)
-         .select("seq", "user_id", "ad_id", "local_day", "event_time"))
+def click_quota_stream(clicks: DataFrame, limit: int = 100, keep_days: int = 8) -> DataFrame:
+    """Daily quota on a click stream. A late click counts on its own local day. The count of a user,
+    ad and day is freed ``keep_days`` after its last click was processed; should another click of
+    that day still come, its count starts again."""
+    c = clicks.select("seq", "user_id", "ad_id", local_day("ts_s").alias("local_day"))
     return c.groupBy("user_id", "ad_id", "local_day").transformWithState(
-        statefulProcessor=P.ClickQuotaProcessor(limit=limit), outputStructType=P.CLICK_QUOTA_SCHEMA,
-        outputMode="Append", timeMode="EventTime")
+        statefulProcessor=P.ClickQuotaProcessor(limit, keep_days * 86_400_000), outputStructType=P.CLICK_QUOTA_SCHEMA,
+        outputMode="Append", timeMode="ProcessingTime")
 
 
 def start_click_quota(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
-                      limit: int = 100, delay: str = "8 days", available_now: bool = True) -> StreamingQuery:
+                      limit: int = 100, keep_days: int = 8, available_now: bool = True) -> StreamingQuery:
     """Daily click quota on a click stream: passed clicks and blacklist alerts land in ``out_dir``,
-    one folder per ``channel``; each (user, ad, day) count is freed ``delay`` after its local day."""
+    one folder per ``channel``; each count is freed ``keep_days`` after its last click."""
     use_rocksdb_state(spark)
-    rows = click_quota_stream(read_landing(spark, landing_dir, "ad_click_log"), limit, delay)
+    rows = click_quota_stream(read_landing(spark, landing_dir, "ad_click_log"), limit, keep_days)
     w = (rows.writeStream.format("parquet").outputMode("append").partitionBy("channel")
          .option("path", out_dir).option("checkpointLocation", checkpoint_dir))
-    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 second")
-    return w.start()
+    if not available_now:
+        return w.trigger(processingTime="1 second").start()
+    # State that expires on the clock asks for another batch after every batch, also without new
+    # clicks; a run that is to end with its input must not get them.
+    key = "spark.sql.streaming.noDataMicroBatches.enabled"
+    old = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        return w.trigger(availableNow=True).start()
+    finally:
+        spark.conf.set(key, old)
 
 
 # ---- processing-time timers ------------------------------------------------------------------

@@ -8,7 +8,6 @@ micro-batches arrive in ``seq`` order (a later batch never holds an earlier ``se
 
 from __future__ import annotations
 
-import datetime as dt
 import heapq
 from collections.abc import Iterator
 
@@ -99,38 +98,29 @@ CLICK_QUOTA_SCHEMA = "channel string, seq bigint, user_id bigint, ad_id bigint,
 class ClickQuotaProcessor(StatefulProcessor):
     """Daily click quota per (user, ad, local day) for the row-based ``transformWithState``.
 
-    The state is one count. The first click of a key registers an event-time timer at the end of
-    its local day; when the watermark passes it the count is cleared, so state never outlives the
-    day plus the allowed disorder. Rows are handled as plain rows (no pandas frame per key), which
-    keeps the per-key cost low for the many small (user, ad, day) groups of a click log, and clicks
-    of a pair over the limit are not sorted.
+    The state is one count, freed ``keep_ms`` of processing time after the key's last click. No
+    watermark is involved, so neither a late click nor one with a wrong date can make others vanish.
+    Rows are handled as plain rows (no pandas frame per key), which keeps the per-key cost low for
+    the many small (user, ad, day) groups of a click log, and clicks of a pair over the limit are not
+    sorted.
     """
 
-    def __init__(self, limit: int = 100, offset_s: int = 8 * 3600) -> None:
+    def __init__(self, limit: int = 100, keep_ms: int = 8 * 86_400_000) -> None:
         self.limit = limit
-        self.offset_ms = offset_s * 1000
+        self.keep_ms = keep_ms
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self.handle = handle
-        self.count = handle.getValueState("count", "n bigint")
+        self.count = handle.getValueState("count", "n bigint", self.keep_ms)
 
     def handleInputRows(self, key, rows, timerValues: TimerValues) -> Iterator[Row]:
         user_id, ad_id, day = key
         n = self.count.get()[0] if self.count.exists() else 0
-        if n == 0:
-            day_ms = (day - dt.date(1970, 1, 1)).days * 86_400_000
-            self.handle.registerTimer(day_ms + 86_400_000 - self.offset_ms)
         for seq in heapq.nsmallest(self.limit - n, (r.seq for r in rows)):
             n += 1
             channel = "pass" if n < self.limit else "blacklist"
             yield Row(channel=channel, seq=seq, user_id=user_id, ad_id=ad_id, local_day=day, click_count=n)
         self.count.update((n,))
 
-    def handleExpiredTimer(self, key, timerValues: TimerValues,
-                           expiredTimerInfo: ExpiredTimerInfo) -> Iterator[Row]:
-        self.count.clear()
-        return iter([])
-
     def close(self) -> None:
         pass
 
@@ -139,7 +129,7 @@ RISING_ALERT_SCHEMA = "kind string, id string, seq bigint, vc int, at_ms bigint"
 
 
 class RisingLevelProcessor(StatefulProcessor):
-    """Echo each level; a strict rise over the sensor's previous level arms a processing-time
+    """Echo each reading; a strict rise over the sensor's previous level, null ones left out, arms a processing-time
     alert ``delay_ms`` later, and (with ``cancel``) a non-rising reading deletes pending alerts."""
 
     def __init__(self, delay_ms: int = 5000, cancel: bool = True) -> None:
@@ -157,10 +147,10 @@ class RisingLevelProcessor(StatefulProcessor):
         prev = self.last.get()[0] if self.last.exists() else None
         echo = []
         for seq, v in zip(pdf["seq"].tolist(), pdf["vc"].tolist()):
-            if v is None or pd.isna(v):
-                continue
-            v = int(v)
+            v = None if v is None or pd.isna(v) else int(v)
             echo.append(("reading", sensor, seq, v, now))
+            if v is None:
+                continue
             if prev is not None:
                 if v > prev:
                     self.handle.registerTimer(now + self.delay_ms)
@@ -279,7 +269,7 @@ def late_status_fn(window_ms: int, delay_ms: int, lateness_ms: int):
             if wm > 0:
                 status[(end <= wm) & (wm < end + lateness_ms)] = "late_accepted"
                 status[wm >= end + lateness_ms] = "too_late"
-            yield pdf.drop(columns=["event_time"]).assign(status=status)
+            yield pdf.drop(columns=["event_time", "route"]).assign(status=status)
 
     return fn
 

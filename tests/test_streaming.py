@@ -103,6 +103,21 @@ def test_late_click_counts_on_its_own_day(spark, tmp_path):
     assert sorted(map(tuple, got)) == sorted(map(tuple, want)) and len(got) == 4
 
 
+def test_wrongly_dated_clicks_make_no_others_vanish(spark, tmp_path):
+    """Made-up clicks: the first is dated far ahead, some of those after it a month back."""
+    landing, out, ckpt = (str(tmp_path / n) for n in ("landing", "out", "ckpt"))
+    noon = 1772380800 + 12 * 3600
+    batches = [[(1, noon + 400 * 86400), (2, noon)], [(3, noon), (4, noon - 30 * 86400)], [(5, noon + 5), (6, noon - 30 * 86400)]]
+    for batch in batches:
+        rows = [(seq, 1, 1, "p", "c", ts) for seq, ts in batch]
+        land(spark.createDataFrame(rows, SCHEMAS["ad_click_log"]), landing)
+        J.run_to_end(J.start_click_quota(spark, landing, out, ckpt, limit=3))
+    columns = ["channel", "seq", "local_day", "click_count"]
+    want = quota.quota_channels(spark.read.parquet(landing), limit=3).select(columns).collect()
+    assert sorted(map(tuple, spark.read.parquet(out).select(columns).collect())) == sorted(map(tuple, want))
+    assert len(want) == 6
+
+
 def test_reaching_the_time_limit_is_an_error():
     class Running:
         stopped = False
