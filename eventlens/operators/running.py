@@ -1,20 +1,17 @@
 """Per-key running analytics in arrival order: one output row per input row.
 
 Every operator takes the key columns, the arrival-order column and the value column as
-parameters. All of them except the baseline recurrence are expressed with window frames on top
-of the chunked prefix scan in :mod:`eventlens.operators.scan`, so a hot key is split by order
-range instead of being processed by one task.
+parameters. They are expressed with window frames on top of the chunked prefix scan in
+:mod:`eventlens.operators.scan`, so a hot key is split by order range instead of being processed
+by one task.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from eventlens.operators.scan import (
     _CHUNK,
@@ -186,161 +183,3 @@ def final_top_k(df: DataFrame, keys: Sequence[str] = ("id",), value: str = "vc",
     top = vals.withColumn("_rk", F.row_number().over(rk)).where(F.col("_rk") <= k)
     return top.groupBy(*keys).agg(
         F.sort_array(F.collect_list(value), asc=False).alias(out))
-
-
-def _recur(vals: list, base: int, threshold: int) -> tuple[list, list, int]:
-    """Run the baseline recurrence over ``vals`` from ``base``; returns baselines, flags, last base."""
-    bases, flags = [], []
-    for v in vals:
-        bases.append(base)
-        if v is None:
-            flags.append(None)
-            continue
-        alert = abs(v - base) >= threshold
-        flags.append(alert)
-        if not alert:
-            base = v
-    return bases, flags, base
-
-
-def next_within(vals: np.ndarray, threshold: int) -> np.ndarray:
-    """For each position i, the smallest j > i with ``|vals[j] - vals[i]| < threshold``, else -1.
-
-    Vectorised: positions are sorted by (value, position) once; for each offset d the first entry
-    at or after (vals[i] + d, i + 1) is found with ``searchsorted`` on a combined 64-bit key.
-    """
-    n = len(vals)
-    if n == 0:
-        return np.empty(0, dtype=np.int64)
-    pos = np.arange(n, dtype=np.int64)
-    base = int(vals.min()) - threshold
-    width = n + 1
-    keys = (vals - base) * width + pos
-    order = np.argsort(keys, kind="stable")
-    sorted_keys, sorted_vals, sorted_pos = keys[order], vals[order], pos[order]
-    best = np.full(n, n, dtype=np.int64)
-    for d in range(-threshold + 1, threshold):
-        target = vals + d
-        k = np.searchsorted(sorted_keys, (target - base) * width + pos + 1, side="left")
-        found = k < n
-        kk = np.where(found, k, 0)
-        hit = found & (sorted_vals[kk] == target)
-        best = np.where(hit, np.minimum(best, sorted_pos[kk]), best)
-    return np.where(best < n, best, -1)
-
-
-def chain_ends(vals: np.ndarray, nxt: np.ndarray) -> np.ndarray:
-    """Value at the end of each position's chain of next pointers (pointer jumping, log n rounds)."""
-    ptr = np.where(nxt >= 0, nxt, np.arange(len(vals), dtype=np.int64))
-    while True:
-        jumped = ptr[ptr]
-        if np.array_equal(jumped, ptr):
-            return vals[ptr]
-        ptr = jumped
-
-
-def _ints(series: pd.Series) -> list:
-    return [None if pd.isna(v) else int(v) for v in series.tolist()]
-
-
-def baseline_deviation(df: DataFrame, keys: Sequence[str] = ("id",), order: str = "seq",
-                       value: str = "vc", threshold: int = 10, initial: int = 0,
-                       rows_per_chunk: int = ROWS_PER_CHUNK) -> DataFrame:
-    """Flag values that deviate from the key's baseline by ``threshold`` or more.
-
-    The baseline starts at ``initial``; only unflagged values move it, and null values are
-    skipped (null flag, baseline unchanged). Adds ``baseline`` (the value compared with, 64-bit)
-    and ``is_alert``.
-
-    This is a true recurrence, but it forgets its past at every accepted value: once a value is
-    accepted the baseline equals it, whatever came before. So each (key, order chunk) is solved in
-    parallel in three steps, and a hot key is spread over as many tasks as it has chunks:
-
-    1. per chunk, for each distinct value at its first position in the chunk, the baseline the
-       chunk ends with if that reading is the first one accepted (vectorised: the next reading
-       within ``threshold`` of each reading by ``searchsorted``, chain ends by pointer jumping);
-    2. per key, the entering baseline of each chunk, by walking these per-value summaries in chunk
-       order (integer values within ``threshold`` of the entering baseline are looked up);
-    3. per chunk, the recurrence over its rows from its entering baseline.
-
-    Values must be integers (levels); memory per task is bounded by the chunk size.
-    """
-    keys = list(keys)
-    chunked = with_chunks(df.select(*df.columns), order, rows_per_chunk=rows_per_chunk)
-    key_fields = [df.schema[k] for k in keys]
-    reach = range(-threshold + 1, threshold)
-
-    summary_schema = T.StructType(key_fields + [
-        T.StructField(_CHUNK, T.LongType()), T.StructField("_u", T.LongType()),
-        T.StructField("_first", T.LongType()), T.StructField("_end", T.LongType())])
-
-    def summarize(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(order, kind="stable")
-        vals = pdf[value].dropna().to_numpy(dtype=np.int64)
-        head = {k: pdf[k].iloc[0] for k in keys}
-        chunk = int(pdf[_CHUNK].iloc[0])
-        if len(vals) == 0:  # a chunk of null values still needs a row to carry its key's baseline
-            return pd.DataFrame([{**head, _CHUNK: chunk, "_u": None, "_first": None, "_end": None}])
-        ends = chain_ends(vals, next_within(vals, threshold))
-        firsts_u, firsts_i = np.unique(vals, return_index=True)
-        out = pd.DataFrame({"_u": firsts_u, "_first": firsts_i.astype(np.int64), "_end": ends[firsts_i]})
-        for k in keys:
-            out.insert(0, k, head[k])
-        out[_CHUNK] = chunk
-        return out[[*keys, _CHUNK, "_u", "_first", "_end"]]
-
-    summaries = chunked.groupBy(*keys, _CHUNK).applyInPandas(summarize, summary_schema)
-
-    entry_schema = T.StructType(key_fields + [T.StructField(_CHUNK, T.LongType()),
-                                              T.StructField("_base_in", T.LongType())])
-
-    def entries(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        state = {"key": None, "base": initial, "chunk": None, "firsts": {}}
-        out: list[dict] = []
-
-        def close_chunk() -> None:
-            if state["chunk"] is None:
-                return
-            base = state["base"]
-            out.append({**dict(zip(keys, state["key"])), _CHUNK: state["chunk"], "_base_in": base})
-            hits = [state["firsts"][base + d] for d in reach if base + d in state["firsts"]]
-            if hits:
-                state["base"] = min(hits)[1]
-            state["firsts"] = {}
-
-        for pdf in batches:
-            for rec in pdf.to_dict("records"):
-                key = tuple(rec[k] for k in keys)
-                chunk = rec[_CHUNK]
-                if key != state["key"] or chunk != state["chunk"]:
-                    close_chunk()
-                    if key != state["key"]:
-                        state["key"], state["base"] = key, initial
-                    state["chunk"] = chunk
-                if not pd.isna(rec["_u"]):
-                    state["firsts"][int(rec["_u"])] = (int(rec["_first"]), int(rec["_end"]))
-            if out:
-                yield pd.DataFrame(out)
-                out.clear()
-        close_chunk()
-        if out:
-            yield pd.DataFrame(out)
-
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    base_in = (summaries.repartition(n, *keys).sortWithinPartitions(*keys, _CHUNK)
-               .mapInPandas(entries, entry_schema))
-
-    rows = chunked.join(base_in, on=[*keys, _CHUNK], how="inner")
-    out_schema = T.StructType(list(df.schema.fields)).add("baseline", T.LongType()).add(
-        "is_alert", T.BooleanType())
-    cols = df.columns
-
-    def apply_chunk(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(order, kind="stable")
-        bases, flags, _ = _recur(_ints(pdf[value]), int(pdf["_base_in"].iloc[0]), threshold)
-        res = pdf[cols].copy()
-        res["baseline"] = pd.array(bases, dtype="Int64")
-        res["is_alert"] = pd.array(flags, dtype="boolean")
-        return res
-
-    return rows.groupBy(*keys, _CHUNK).applyInPandas(apply_chunk, out_schema)

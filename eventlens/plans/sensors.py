@@ -17,7 +17,7 @@ from eventlens.functions.times import (
     render_local,
     window_start,
 )
-from eventlens.operators import alerts, fold, lateness, running, upkeep
+from eventlens.operators import alerts, baseline, fold, lateness, running, upkeep
 from eventlens.operators.topk import first_arrivals
 from eventlens.sources.tables import sensor_readings
 from eventlens.storage import new_folder
@@ -48,7 +48,7 @@ def baseline_deviation_flags(spark: SparkSession, data_dir: str, threshold: int
     """Each reading compared with the sensor's last unflagged level (from 0); flagged readings
     do not move the baseline."""
     r = readings(spark, data_dir).select("seq", "id", "vc")
-    return running.baseline_deviation(r, threshold=threshold).select("seq", "id", "vc", "baseline", "is_alert")
+    return baseline.baseline_deviation(r, threshold=threshold).select("seq", "id", "vc", "baseline", "is_alert")
 
 
 def baseline_deviation_alerts(spark: SparkSession, data_dir: str, threshold: int = JUMP_THRESHOLD) -> DataFrame:

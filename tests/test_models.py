@@ -119,13 +119,13 @@ def test_rejects_and_parsed_lines_cover_every_line(spark, sf001):
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_chunked_running_rules_match_models_on_many_chunks(spark, data_root, folder):
     """Small chunks split every sensor into many arrival ranges, as a hot key is at scale."""
-    from eventlens.operators import running
+    from eventlens.operators import baseline, running
 
     d = f"{data_root}/{folder}"
     r = sensors.readings(spark, d).select("seq", "id", "vc")
     rows = [(x.seq, x.id, x.vc) for x in r.collect()]
     want = baseline_model(rows)
-    got = {x.seq: (x.baseline, x.is_alert) for x in running.baseline_deviation(r, rows_per_chunk=500).collect()}
+    got = {x.seq: (x.baseline, x.is_alert) for x in baseline.baseline_deviation(r, rows_per_chunk=500).collect()}
     assert got == want
     con = compare.duck(d)
     for query, sql, out in ((running.running_top_k, sensors.RUNNING_TOP3_LEVELS_SQL, "top_levels"),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from eventlens.functions.text import split_fields, strict_integer
 from eventlens.functions.times import local_day, parse_local, render_local
-from eventlens.operators import alerts, lateness, quota, running
+from eventlens.operators import alerts, baseline, lateness, quota, running
 from eventlens.operators.scan import with_chunks
 from eventlens.plans.tokens import tokens
 from eventlens.plans.traffic import hourly_page_views, page_views
@@ -93,10 +93,10 @@ def test_level_jump_flags(spark, rows_per_chunk):
 
 
 def test_baseline_deviation(spark):
-    out = running.baseline_deviation(sensor_rows(spark, [5, 20, 21, 6]))
+    out = baseline.baseline_deviation(sensor_rows(spark, [5, 20, 21, 6]))
     assert by_seq(out, "is_alert") == [False, True, True, False]
     assert by_seq(out, "baseline") == [0, 5, 5, 5]
-    out = running.baseline_deviation(sensor_rows(spark, [None, 12, 3, None, 30]))
+    out = baseline.baseline_deviation(sensor_rows(spark, [None, 12, 3, None, 30]))
     assert by_seq(out, "is_alert") == [None, True, False, None, True]
 
 
@@ -206,7 +206,7 @@ def test_local_day_at_offset(spark):
 @pytest.mark.parametrize("rows_per_chunk", [1, 2, 3, 1_000_000])
 def test_baseline_deviation_across_chunks(spark, rows_per_chunk):
     levels = [5, 20, 21, 6, None, 40, 31, 35, 12, 12, 50, 41]
-    out = running.baseline_deviation(sensor_rows(spark, levels), rows_per_chunk=rows_per_chunk)
+    out = baseline.baseline_deviation(sensor_rows(spark, levels), rows_per_chunk=rows_per_chunk)
     assert by_seq(out, "is_alert") == [False, True, True, False, None, True, True, True, False, False,
                                        True, True]
     assert by_seq(out, "baseline") == [0, 5, 5, 5, 6, 6, 6, 6, 6, 12, 12, 12]
@@ -235,7 +235,7 @@ def test_next_within_and_chain_ends_match_a_loop():
     rng = random.Random(7)
     for _ in range(50):
         vals = np.array([rng.randint(-30, 30) for _ in range(rng.randint(1, 60))], dtype=np.int64)
-        nxt = running.next_within(vals, 10)
+        nxt = baseline.next_within(vals, 10)
         want = [next((j for j in range(i + 1, len(vals)) if abs(vals[j] - vals[i]) < 10), -1)
                 for i in range(len(vals))]
         assert nxt.tolist() == want
@@ -244,7 +244,7 @@ def test_next_within_and_chain_ends_match_a_loop():
             while want[i] >= 0:
                 i = want[i]
             ends.append(int(vals[i]))
-        assert running.chain_ends(vals, nxt).tolist() == ends
+        assert baseline.chain_ends(vals, nxt).tolist() == ends
 
 
 def test_copies_share_a_status_when_scanned_once(spark):

@@ -29,9 +29,9 @@ def test_no_python_in_batch_plans(spark, sf001, query):
     assert not [n for n in PYTHON_NODES if n in plan]
 
 
-def test_baseline_recurrence_uses_pandas_groups(spark, sf001):
+def test_baseline_recurrence_takes_many_sensors_at_once(spark, sf001):
     plan = plan_of(sensors.baseline_deviation_flags(spark, sf001))
-    assert "FlatMapGroupsInPandas" in plan
+    assert "MapInArrow" in plan and "FlatMapGroupsInPandas" not in plan
 
 
 def test_page_view_filter_and_columns_reach_the_scan(spark, sf001):

@@ -6,7 +6,7 @@ from collections import defaultdict
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from eventlens.operators import running
+from eventlens.operators import baseline, running
 
 levels = st.one_of(st.none(), st.integers(min_value=-1, max_value=40), st.just(2147483647))
 rows = st.lists(st.tuples(st.sampled_from(["a", "b", "c "]), levels), min_size=1, max_size=40)
@@ -43,7 +43,7 @@ def test_chunked_running_operators_match_models(spark, data, rows_per_chunk):
         (running.running_sum, ["running_sum"]),
         (running.running_distinct, ["levels"]),
         (running.running_top_k, ["top_levels"]),
-        (running.baseline_deviation, ["baseline", "is_alert"]),
+        (baseline.baseline_deviation, ["baseline", "is_alert"]),
     ]
     for op, cols in ops:
         got = {r.seq: {c: r[c] for c in cols} for r in op(df, rows_per_chunk=rows_per_chunk).collect()}

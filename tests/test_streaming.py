@@ -7,7 +7,7 @@ import time
 import pytest
 from pyspark.sql import functions as F
 
-from eventlens.operators import quota, running
+from eventlens.operators import baseline, quota, running
 from eventlens.sources.tables import SCHEMAS
 from eventlens.streaming import jobs as J
 
@@ -51,7 +51,7 @@ def test_sensor_running_stream_equals_batch_across_batches_and_restart(spark, tm
     allrows = readings(spark, 0, LEVELS).select("seq", "id", "vc")
     want = (running.level_jump_flags(allrows).join(running.running_sum(allrows).select("seq", "running_sum"), "seq")
             .join(running.running_top_k(allrows).select("seq", "top_levels"), "seq")
-            .join(running.baseline_deviation(allrows).select("seq", "baseline", "is_alert"), "seq"))
+            .join(baseline.baseline_deviation(allrows).select("seq", "baseline", "is_alert"), "seq"))
     cols = ["seq", "id", "vc", "prev_vc", "is_jump", "running_sum", "top_levels", "baseline", "is_alert"]
     assert sorted(map(tuple, got.select(cols).collect())) == sorted(map(tuple, want.select(cols).collect()))
 

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventlens import sinks
+from eventlens.operators.baseline import baseline_deviation
 from eventlens.operators.fold import AVERAGE, Aggregate, running_fold
 from eventlens.operators.upkeep import hourly_levels, merge_day, merge_new_days
 
@@ -91,3 +92,27 @@ def test_a_run_that_was_stopped_is_completed_by_the_next(spark, tmp_path, monkey
     merge_new_days(readings, store)
     assert stored(spark, store) == HOURS
     assert hourly_levels(spark, store).agg(F.sum("readings")).first()[0] == 8
+
+
+def test_batches_may_end_anywhere(spark):
+    """Arrow batches of a few rows cut made-up sensors and ranges at every place."""
+    levels = [(i * 7919 % 97) // (1 + i % 3) if i % 13 else None for i in range(600)]
+    rows = [(i, "busy" if i % 4 else f"s{i % 9}", v) for i, v in enumerate(levels)]
+    df = spark.createDataFrame(rows, "seq bigint, id string, vc int")
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    old = spark.conf.get(setting)
+    try:
+        for size, rows_per_chunk in ((5, 40), (16, 1000), (3, 100)):
+            spark.conf.set(setting, str(size))
+            flags = {r.seq: (r.baseline, r.is_alert) for r in baseline_deviation(df, rows_per_chunk=rows_per_chunk).collect()}
+            means = {r.seq: r.running_value for r in running_fold(df, AVERAGE, rows_per_chunk=rows_per_chunk).collect()}
+            base, seen = {}, {}
+            for seq, id, v in rows:
+                before = base.setdefault(id, 0)
+                assert flags[seq] == (before, None if v is None else abs(v - before) >= 10)
+                if v is not None:
+                    base[id] = v if abs(v - before) < 10 else before
+                    seen.setdefault(id, []).append(v)
+                assert means[seq] == (sum(seen[id]) / len(seen[id]) if id in seen else None)
+    finally:
+        spark.conf.set(setting, old)
