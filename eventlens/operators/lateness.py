@@ -27,8 +27,9 @@ TOO_LATE = "too_late"
 
 def tag_lateness(df: DataFrame, time_col: str, window_size: int, delay: int, lateness: int = 0,
                  order: str = "seq", rows_per_chunk: int = ROWS_PER_CHUNK,
-                 copies_share_order: bool = False) -> DataFrame:
-    """Add ``window_start``, ``window_end``, ``watermark`` and ``status``.
+                 copies_share_order: bool = False, seen_before: int | None = None) -> DataFrame:
+    """Add ``window_start``, ``window_end``, ``watermark`` and ``status``. ``seen_before`` is the highest
+    time of rows that arrived earlier than all of ``df``.
 
     ``time_col``, ``window_size``, ``delay`` and ``lateness`` share one unit. Rows sharing an
     ``order`` value do not see each other, so exact copies get the same status. With
@@ -47,7 +48,7 @@ def tag_lateness(df: DataFrame, time_col: str, window_size: int, delay: int, lat
                                   rows_per_chunk=rows_per_chunk).drop(_CHUNK)
     start = window_start(t, window_size)
     end = start + F.lit(window_size)
-    wm = F.col("_seen") - F.lit(delay)
+    wm = F.greatest("_seen", F.lit(seen_before).cast("bigint")) - F.lit(delay)
     status = (
         F.when(wm.isNull() | (wm < end), F.lit(ON_TIME))
         .when(wm < end + F.lit(lateness), F.lit(LATE_ACCEPTED))
@@ -102,6 +103,36 @@ def window_revisions(tagged: DataFrame, keys: Sequence[str], window_size: int,
     return rev0.unionByName(revs)
 
 
+def continue_revisions(tagged: DataFrame, windows: DataFrame, keys: Sequence[str], window_size: int, clock: int,
+                       lateness: int, order: str = "seq") -> tuple[DataFrame, DataFrame]:
+    """The reports of :func:`window_revisions` that the next rows to arrive bring, and the windows that
+    are still open after them.
+
+    ``windows`` are those that earlier rows left open: ``keys``, ``window_start``, ``window_end``,
+    ``on_time`` and ``late`` (rows so far) and ``fired``. ``clock`` is the watermark after the last row.
+    A window stays open until it has fired and ``clock`` has left it ``lateness`` behind. One that has
+    not fired yet is not reported.
+    """
+    win = [*keys, "window_start", "window_end"]
+    status = F.col("status")
+    new = tagged.where(status != TOO_LATE).groupBy(*win).agg(
+        F.count_if(status == ON_TIME).alias("on_time"), F.count_if(status == LATE_ACCEPTED).alias("more"))
+    so_far = windows.unionByName(new, allowMissingColumns=True).groupBy(*win).agg(
+        F.sum("on_time").alias("on_time"), *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("late", "more")],
+        F.coalesce(F.max("fired"), F.lit(False)).alias("fired"))
+    so_far = first_watermark_at_or_after(tagged, so_far, window_size)
+    fires = ~F.col("fired") & F.col("fired_watermark").isNotNull() & (F.col("on_time") > 0)
+    first = so_far.where(fires).select(*win, F.lit(0).cast("bigint").alias("revision"), F.col("on_time").alias("count"),
+                                       F.col("fired_watermark").alias("watermark"))
+    nth = F.row_number().over(Window.partitionBy(*win).orderBy(order))
+    late = tagged.where(status == LATE_ACCEPTED).select(*win, "watermark", nth.alias("nth")).join(so_far, win)
+    revision = F.col("late") + F.col("nth")
+    late = late.select(*win, revision.alias("revision"), (F.col("on_time") + revision).alias("count"), "watermark")
+    over = F.col("fired") | fires | (F.col("on_time") == 0)
+    left = so_far.select(*win, "on_time", (F.col("late") + F.col("more")).alias("late"), over.alias("fired"))
+    return first.unionByName(late), left.where(~F.col("fired") | (F.lit(clock) < F.col("window_end") + F.lit(lateness)))
+
+
 def status_counts(tagged: DataFrame, group: Sequence[Column | str]) -> DataFrame:
     """Count rows per status within ``group``."""
     s = F.col("status")

@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from eventlens import sinks
 from eventlens.functions.times import local_day, with_event_time
+from eventlens.operators.lateness import continue_revisions, tag_lateness
 from eventlens.sources import lines as L
 from eventlens.sources.tables import SCHEMAS
 from eventlens.sources.text import file_parts, numbered, stream_feed_lines, with_position
@@ -175,20 +176,38 @@ def start_route_late_readings(spark: SparkSession, landing_dir: str, out_dir: st
     return w.start()
 
 
+OPEN_WINDOWS = "id string, window_start bigint, window_end bigint, on_time bigint, late bigint, fired boolean, seen bigint"
+
+
 def start_sensor_window_revisions(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
-                                  delay_ms: int = 2000, lateness_ms: int = 2000,
+                                  window_ms: int = 5000, delay_ms: int = 2000, lateness_ms: int = 2000,
                                   available_now: bool = True) -> StreamingQuery:
-    """5 s window counts in update mode, kept open ``delay + lateness`` behind the highest event
-    time: every micro-batch that changes a window writes a new revision of it to
-    ``<out>/batch_id=<n>`` (written once, also when the batch is replayed), so the latest revision
-    of a window is its corrected count."""
-    r = with_event_time(read_landing(spark, landing_dir, "sensor_readings"), "ts_ms", "ms",
-                        f"{delay_ms + lateness_ms} milliseconds")
-    counts = r.groupBy("id", F.window("event_time", "5 seconds")).agg(F.count(F.lit(1)).alias("count"))
-    counts = counts.select("id", *_window_cols("5 seconds"), "count")
+    """Every 5 s window of a sensor when it fires, and again, corrected, for each reading that is late
+    but accepted, with the watermark that brought the report.
 
-    return _start_batches(counts, lambda batch, n: sinks.write_batch_once(batch, f"{out_dir}/batch_id={n}"),
-                          checkpoint_dir, "update", available_now)
+    The rules are those of the batch report, with a watermark that moves with every reading. What they
+    need to know of earlier micro-batches is the highest event time and the windows still open. Each
+    micro-batch writes these to ``<out>/open/batch_id=<n>`` and its reports to
+    ``<out>/revisions/batch_id=<n>``, both once, also when it is replayed.
+    """
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        before = spark.createDataFrame([], OPEN_WINDOWS)
+        if batch_id:
+            before = spark.read.schema(OPEN_WINDOWS).parquet(f"{out_dir}/open/batch_id={batch_id - 1}")
+        clock = before.where("seen is not null").first()
+        seen = clock.seen if clock else None
+        highest = max((t for t in (seen, batch.agg(F.max("ts_ms")).first()[0]) if t is not None), default=None)
+        if highest is None:
+            return
+        tagged = tag_lateness(batch, "ts_ms", window_ms, delay_ms, lateness_ms, seen_before=seen)
+        revisions, left = continue_revisions(tagged, before.where("seen is null").drop("seen"), ["id"], window_ms,
+                                             highest - delay_ms, lateness_ms)
+        sinks.write_batch_once(revisions, f"{out_dir}/revisions/batch_id={batch_id}")
+        left = left.unionByName(spark.range(1).select(F.lit(highest).cast("bigint").alias("seen")), allowMissingColumns=True)
+        sinks.write_batch_once(left, f"{out_dir}/open/batch_id={batch_id}")
+
+    readings = read_landing(spark, landing_dir, "sensor_readings").select("seq", "id", "ts_ms")
+    return _start_batches(readings, write_batch, checkpoint_dir, available_now=available_now)
 
 
 def region_window_counts_stream(events: DataFrame, delay: str = "1 second") -> DataFrame:

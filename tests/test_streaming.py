@@ -132,3 +132,22 @@ def test_reaching_the_time_limit_is_an_error():
     with pytest.raises(TimeoutError):
         J.run_to_end(query, timeout_s=1)
     assert query.stopped
+
+
+def test_window_revisions_continue_across_batches(spark, tmp_path, one_file_per_batch):
+    """Made-up readings, some late and some too late, one micro-batch for every few of them."""
+    from eventlens.operators import lateness
+
+    landing, out, ckpt = (str(tmp_path / n) for n in ("landing", "out", "ckpt"))
+    times = [1000, 2500, 4000, 6900, 4900, 7200, 4950, 9100, 3000, 11900, 12000, 9900, 14100, 9950, 30000, 29000, 31000]
+    rows = [(i, "ab"[i % 3 % 2], t, i, None, None) for i, t in enumerate(times)]
+    for start in range(0, len(rows), 4):
+        land(spark.createDataFrame(rows[start:start + 4], SCHEMAS["sensor_readings"]), landing)
+        if start % 8:
+            J.run_to_end(J.start_sensor_window_revisions(spark, landing, out, ckpt))
+    J.run_to_end(J.start_sensor_window_revisions(spark, landing, out, ckpt))
+    tagged = lateness.tag_lateness(spark.createDataFrame(rows, SCHEMAS["sensor_readings"]), "ts_ms", 5000, 2000, 2000)
+    want = lateness.window_revisions(tagged, ["id"], 5000).where("watermark is not null")
+    got = spark.read.parquet(f"{out}/revisions").select(want.columns)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+    assert want.where("revision > 0").count() > 1
