@@ -44,8 +44,7 @@ def _windows(items: DataFrame, width: int) -> DataFrame:
 
 def _postings(docs: DataFrame, terms: DataFrame) -> DataFrame:
     """``doc_id``, ``at`` (place of the word) and ``term`` wherever a text has one of ``terms``."""
-    # lower() changes more than A-Z, which only adds candidates
-    places = docs.select("doc_id", F.posexplode(F.split(F.lower("text"), GAP)).alias("at", "term"))
+    places = docs.select("doc_id", F.posexplode(_words(F.col("text"))).alias("at", "term"))
     return places.join(terms, "term")
 
 
@@ -64,14 +63,13 @@ def phrase_matches(docs: DataFrame, items: DataFrame, width: int = WIDTH) -> Dat
     ``end`` (words of the text) and ``item_id`` ordered by start; it can be empty."""
     docs = docs.select("doc_id", "text").where("doc_id is not null and text is not null")
     windows = stored(_windows(items, width), "windows")
-    terms = stored(windows.select(F.explode("words").alias("word")).distinct().withColumn("term", F.lower("word")), "terms")
-    wanted = broadcast_up_to(stored(terms.select("term").distinct(), "terms"), BROADCAST_TERMS)
-    uses = _postings(docs, wanted).groupBy("term").agg(F.count(F.lit(1)).alias("uses"))
-    uses = stored(terms.join(uses, "term", "left").select("word", "term", F.coalesce("uses", F.lit(0)).alias("uses")), "term-uses")
+    terms = stored(windows.select(F.explode("words").alias("term")).distinct(), "terms")
+    uses = _postings(docs, broadcast_up_to(terms, BROADCAST_TERMS)).groupBy("term").agg(F.count(F.lit(1)).alias("uses"))
+    uses = stored(terms.join(uses, "term", "left").select("term", F.coalesce("uses", F.lit(0)).alias("uses")), "term-uses")
 
     rarest = Window.partitionBy("item", "start").orderBy("uses", "offset")
-    anchors = windows.select("item", "start", F.size("words").alias("size"), F.posexplode("words").alias("offset", "word")).join(
-        uses, "word").withColumn("rank", F.row_number().over(rarest)).where("rank <= 2")
+    anchors = windows.select("item", "start", F.size("words").alias("size"), F.posexplode("words").alias("offset", "term")).join(
+        uses, "term").withColumn("rank", F.row_number().over(rarest)).where("rank <= 2")
     anchors = anchors.groupBy("item", F.expr("start + offset").alias("place"), "term").agg(F.max("uses").alias("uses"))
     anchors = stored(anchors.where("uses > 0"), "anchors")
     postings = _postings(docs, broadcast_up_to(stored(anchors.select("term").distinct(), "anchor-terms"), BROADCAST_TERMS))

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Container, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -121,19 +121,25 @@ def restored(piece: str, costs: np.ndarray) -> list[str]:
 class Reader:
     """Restores the words of texts and finds their stems; remembers the words it has met."""
 
-    def __init__(self, costs: np.ndarray, known: Callable[[str], bool] = lambda stem: True) -> None:
+    def __init__(self, costs: np.ndarray, known: Container[str] | None = None) -> None:
         self.costs, self.known = costs, known
+        self.beginnings = None if known is None else {stem[:2] for stem in known}
         self.words: dict[str, tuple[str, ...]] = {}
 
+    def beginnings_of(self, word: str) -> list[str]:
+        whole = word + " "
+        if not word or self.beginnings is not None and whole[:2] not in self.beginnings:
+            return []
+        stems = [word[:k] for k in STEM_SIZES if k < len(word)] + [whole]
+        return stems if self.known is None else [s for s in stems if s in self.known]
+
     def stems(self, word: str) -> tuple[str, ...]:
-        """The beginnings of a word, and the word as a whole, each once."""
+        """The known ones among the beginnings of a word and the word as a whole, each once."""
         plain = word.lower().strip(AROUND)
-        found = [plain]
-        if plain.isascii() and HAS_LETTER.search(plain) and (not plain.isalpha() or TRIPLED.search(plain)):
-            leading = re.search(r"[@$(|!*+]*$", word.lower()[:word.lower().find(plain)])[0]
-            found = restored(leading + plain, self.costs)
-        stems = {w[:k] for w in found for k in STEM_SIZES if k < len(w)} | {w + " " for w in found if w}
-        return tuple(s for s in sorted(stems) if self.known(s))
+        if not plain.isascii() or (not TRIPLED.search(plain) if plain.isalpha() else not HAS_LETTER.search(plain)):
+            return tuple(self.beginnings_of(plain))
+        leading = re.search(r"[@$(|!*+]*$", word.lower()[:word.lower().find(plain)])[0]
+        return tuple(dict.fromkeys(s for w in restored(leading + plain, self.costs) for s in self.beginnings_of(w)))
 
     def read(self, text: str | None) -> tuple[Counter, int]:
         """How often each known stem occurs in ``text``, and its number of words, letters
@@ -194,7 +200,7 @@ class Classifier:
 
     def features(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each text, the stems in it and their density."""
-        reader = Reader(self.costs, self.places.__contains__)
+        reader = Reader(self.costs, self.places)
         for text in texts:
             found, size = reader.read(text.as_py())
             yield (np.fromiter(map(self.places.__getitem__, found), np.int64, len(found)),

@@ -118,3 +118,10 @@ def test_repeated_and_unnamed_items_are_found(spark, docs):
     rows = contamination(docs("a short item", " ".join(words[:13]), " ".join(words[20:33]), "two words", "no name", "short"), table).collect()
     assert {r.doc_id: (r.n_hit, r.item_ids) for r in rows} == {
         0: (2, ["1"]), 1: (13, ["2"]), 2: (13, ["2"]), 3: (2, ["2"]), 4: (2, [None]), 5: (0, [])}
+
+
+def test_only_latin_capitals_equal_small_letters(spark, docs):
+    """A Greek capital sigma has two small forms, and which one depends on what follows."""
+    items = spark.createDataFrame([("a", "ΟΔΟΣ"), ("b", "οδός")], "item_id string, text string")
+    rows = {r.doc_id: r.item_ids for r in contamination(docs("ΟΔΟΣ.A", "x οδός Y", "οδος"), items).collect()}
+    assert rows == {0: ["a"], 1: ["b"], 2: []}
