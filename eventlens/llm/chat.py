@@ -29,11 +29,12 @@ LAYOUTS = (
     ({"prompt", "completion"}, (("user", ("prompt",)), ("assistant", ("completion",)))),
     ({"prompt", "response"}, (("user", ("prompt",)), ("assistant", ("response",)))),
     ({"system", "prompt", "response"}, (("system", ("system",)), ("user", ("prompt",)), ("assistant", ("response",)))),
+    ({"system", "prompt", "completion"}, (("system", ("system",)), ("user", ("prompt",)), ("assistant", ("completion",)))),
     ({"question", "answer"}, (("user", ("question",)), ("assistant", ("answer",)))),
     ({"instruction", "output"}, (("user", ("instruction",)), ("assistant", ("output",)))),
     ({"instruction", "input", "output"}, (("user", ("instruction", "input")), ("assistant", ("output",)))),
 )
-# Other names of the roles.
+# What layouts with a sender call the roles.
 ROLES = {"human": "user", "gpt": "assistant", "bot": "assistant", "model": "assistant"}
 ESCAPES = (("\\", "\\b"), ("#", "\\h"), ("<", "\\l"), (":", "\\c"))
 FORMATTED = "id bigint, n_turns bigint, formatted string, mask array<struct<start:bigint,end:bigint>>"
@@ -57,14 +58,18 @@ KNOWN = frozenset().union(*(paths for paths, _ in LAYOUTS))
 
 
 def turns_of(record: dict) -> list[tuple[str, str]]:
-    """Role and text of each turn. Fields that no layout names are metadata and don't count."""
+    """Role and text of each turn. Fields that no layout names are metadata and don't count. An empty
+    list of messages has no turns."""
+    if [] in (record.get("messages"), record.get("conversations")):
+        return []
     mapping = MAPPINGS.get(fingerprint(field_paths(record) & KNOWN))
     if mapping is None:
         raise ValueError(f"no layout has the fields {sorted(field_paths(record))}")
     text = lambda value: "" if value is None else str(value)
     if isinstance(mapping[0], str):
         items, role, said = mapping
-        return [(ROLES.get(text(m.get(role)), text(m.get(role))), text(m.get(said))) for m in record[items]]
+        names = ROLES if role == "from" else {}
+        return [(names.get(text(m.get(role)), text(m.get(role))), text(m.get(said))) for m in record[items]]
     return [(role, "\n".join(text(record[f]) for f in fields if record[f])) for role, fields in mapping]
 
 

@@ -65,9 +65,11 @@ def test_layouts_are_recognised(spark):
     # made-up exchanges, one per layout
     records = [{"messages": [{"role": "user", "content": "q"}, {"role": "assistant", "content": "a"}], "id": 7}, {"prompt": "q", "response": "a"},
                {"conversations": [{"from": "human", "value": "q"}, {"from": "gpt", "value": "a"}]}, {"instruction": "q", "input": None, "output": "a"}]
-    df = spark.createDataFrame([*((i, json.dumps(r)) for i, r in enumerate(records)), (9, None)], "id bigint, record string")
+    odd = [(9, None), (10, '{"messages": [], "id": 3}'), (11, '{"system": null, "prompt": "q", "completion": "a"}')]
+    df = spark.createDataFrame([*((i, json.dumps(r)) for i, r in enumerate(records)), *odd], "id bigint, record string")
     texts = {r.id: r.formatted for r in format_records(df).collect()}
-    assert {texts[i] for i in range(4)} == {"### user: q</turn>\n### assistant: a</turn>\n"} and texts[9] == ""
+    assert {texts[i] for i in range(4)} == {"### user: q</turn>\n### assistant: a</turn>\n"} and texts[9] == texts[10] == ""
+    assert texts[11].endswith(texts[1])
 
 
 def test_token_counts_equal_the_tokenizer(docs):
