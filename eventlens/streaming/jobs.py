@@ -187,8 +187,9 @@ def start_sensor_window_revisions(spark: SparkSession, landing_dir: str, out_dir
 
     The rules are those of the batch report, with a watermark that moves with every reading. What they
     need to know of earlier micro-batches is the highest event time and the windows still open. Each
-    micro-batch writes these to ``<out>/open/batch_id=<n>`` and its reports to
-    ``<out>/revisions/batch_id=<n>``, both once, also when it is replayed.
+    micro-batch writes its readings with their status to ``<out>/tagged/batch_id=<n>``, its reports to
+    ``<out>/revisions/batch_id=<n>`` and what is open to ``<out>/open/batch_id=<n>``, each once, also
+    when it is replayed.
     """
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         before = spark.createDataFrame([], OPEN_WINDOWS)
@@ -200,6 +201,8 @@ def start_sensor_window_revisions(spark: SparkSession, landing_dir: str, out_dir
         if highest is None:
             return
         tagged = tag_lateness(batch, "ts_ms", window_ms, delay_ms, lateness_ms, seen_before=seen)
+        sinks.write_batch_once(tagged, f"{out_dir}/tagged/batch_id={batch_id}")
+        tagged = spark.read.schema(tagged.schema).parquet(f"{out_dir}/tagged/batch_id={batch_id}")
         revisions, left = continue_revisions(tagged, before.where("seen is null").drop("seen"), ["id"], window_ms,
                                              highest - delay_ms, lateness_ms)
         sinks.write_batch_once(revisions, f"{out_dir}/revisions/batch_id={batch_id}")
