@@ -150,21 +150,30 @@ def _marks(min_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
 def _parts(min_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row for each part of a text that an alignment needs: the whole text for later documents
     to be aligned with (``piece`` null), or one piece of a later document."""
+    rows, size = [], 0
     for batch in batches:
         for doc_id, version, text, uses in zip(*(batch.column(x).to_pylist() for x in ("doc_id", "version", "text", "uses")), strict=True):
-            spans, rows = None, []
+            spans = None
             for use in uses:
                 part, piece = text, use["piece"]
                 if piece is not None and (piece or len(text) > 8 * PIECE):
                     spans = spans or [m.span() for m in re.finditer(WORD, text)]
                     words = spans[piece * PIECE:(piece + 1) * PIECE + min_words - 1]
                     part = text[words[0][0]:words[-1][1]] if words else ""
-                rows.append((use["source_id"], use["share"], piece, part))
-            sources, shares, pieces, parts = zip(*rows, strict=True)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(sources, pa.int64()), pa.array(shares, pa.int64()), pa.array(pieces, pa.int32()),
-                 pa.array([doc_id] * len(rows), pa.int64()), pa.array([version] * len(rows), pa.int64()), pa.array(parts, pa.string())],
-                names=["source_id", "share", "piece", "doc_id", "version", "text"])
+                rows.append((use["source_id"], use["share"], piece, doc_id, version, part))
+                size += len(part)
+                if size > CHUNK:
+                    yield _part_rows(rows)
+                    rows, size = [], 0
+    if rows:
+        yield _part_rows(rows)
+
+
+def _part_rows(rows: list[tuple]) -> pa.RecordBatch:
+    types = [pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.string()]
+    return pa.RecordBatch.from_arrays(
+        [pa.array(x, t) for x, t in zip(zip(*rows, strict=True), types, strict=True)],
+        names=["source_id", "share", "piece", "doc_id", "version", "text"])
 
 
 class Source:
@@ -218,7 +227,7 @@ def _aligned(min_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
     """Align the pieces of later documents with the sources in the rows before them."""
     group, sources = None, []
     for batch in batches:
-        out = []
+        out, lone = [], []
         keys = zip(*(batch.column(x).to_pylist() for x in ("source_id", "share", "piece", "doc_id", "version")), strict=True)
         for (source_id, share, piece, doc_id, version), text in zip(keys, _hashed(batch.column("text"), min_words), strict=True):
             if group != (source_id, share):
@@ -230,17 +239,23 @@ def _aligned(min_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
                 blocks, lacking = source.align(text)
                 begin = piece * PIECE
                 out += [(doc_id, version, begin + i, n + min_words - 1, source_id, j, None) for i, n, j in blocks]
-                out += [(doc_id, version, begin + i, min_words, None, None, run)
-                        for i, run in zip(lacking.tolist(), text.runs[lacking].tolist(), strict=True)]
+                lone.append((doc_id, version, begin + lacking, text.runs[lacking]))
         if out:
             yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*out, strict=True)], names=FOUND)
+        if lone:
+            ids, versions, starts, runs = zip(*lone, strict=True)
+            counts = [len(x) for x in runs]
+            none = pa.nulls(sum(counts), pa.int64())
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.repeat(ids, counts)), pa.array(np.repeat(versions, counts)), pa.array(np.concatenate(starts)),
+                 pa.array(np.full(len(none), min_words)), none, none, pa.array(np.concatenate(runs))], names=FOUND)
 
 
 def copied_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """Passages of ``docs`` (``doc_id``, ``text``) that an earlier document has too: ``doc_id``,
     ``version`` (hash of the text, which tells rows with one doc_id apart), ``start`` and ``words``
-    (first word and length), ``source_id`` and ``source_start`` (the same words there). They may
-    overlap; together they hold every run of ``min_words`` copied words."""
+    (first word and length), ``source_id`` and ``source_start`` (where the same words begin there; null
+    for runs found by their hash). They may overlap; together they hold every run of ``min_words`` copied words."""
     texts = docs.select("doc_id", "text").where("doc_id is not null and text is not null")
     marks = stored(texts.mapInArrow(lambda b: _marks(min_words, b), "doc_id bigint, piece int, mark bigint"), "marks")
     several = marks.groupBy("mark").agg(F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last")).where("source_id < last")
@@ -257,10 +272,9 @@ def copied_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     found = stored(parts.repartition("source_id", "share").sortWithinPartitions("source_id", "share", F.asc_nulls_first("piece")).mapInArrow(
         lambda b: _aligned(min_words, b), ", ".join(f"{name} bigint" for name in FOUND)), "passages")
 
-    left = found.where("run is not null").drop("source_id", "source_start")
-    first = left.groupBy("run").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.max("doc_id").alias("last")).where("first.doc_id < last")
-    others = left.join(first, "run").where("first.doc_id < doc_id").select(
-        "doc_id", "version", "start", "words", F.col("first.doc_id").alias("source_id"), F.col("first.start").alias("source_start"))
+    left = found.where("run is not null").drop("source_id")
+    first = left.groupBy("run").agg(F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last")).where("source_id < last")
+    others = left.join(first.drop("last"), "run").where("source_id < doc_id").drop("run")
     return found.where("run is null").drop("run").unionByName(others)
 
 
@@ -295,10 +309,11 @@ def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for text, passages in zip(batch.column("text"), batch.column("passages"), strict=True):
             text, count = text.as_py(), 0
             if passages.is_valid:
-                gone = np.zeros(len(re.findall(WORD, text)), bool)
-                for passage in passages.as_py():
-                    gone[passage["start"]:passage["start"] + passage["words"]] = True
-                text, count = _kept(text, gone)
+                starts, words = (x.to_numpy() for x in passages.values.flatten())
+                edges = np.zeros(len(re.findall(WORD, text)) + 1, np.int64)
+                np.add.at(edges, starts, 1)
+                np.add.at(edges, starts + words, -1)
+                text, count = _kept(text, np.cumsum(edges)[:-1] > 0)
             texts.append(text)
             counts.append(count)
         rest = [batch.column(name) for name in batch.schema.names[:-2]]

@@ -7,13 +7,20 @@ from pyspark.sql import functions as F
 
 from eventlens.storage import new_folder
 
+CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written as Parquet to a new shared folder and read back: computed once, and not
-    recomputed from its source when an executor is lost."""
-    path = new_folder(df.sparkSession, name)
-    df.write.parquet(path, compression="zstd")
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    recomputed from its source when an executor is lost. The shuffle files behind it go at once."""
+    spark = df.sparkSession
+    path, before = new_folder(spark, name), spark.conf.get(CLEANUP)
+    spark.conf.set(CLEANUP, "true")
+    try:
+        df.write.parquet(path, compression="zstd")
+    finally:
+        spark.conf.set(CLEANUP, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def broadcast_up_to(df: DataFrame, rows: int) -> DataFrame:
