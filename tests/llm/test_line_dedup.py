@@ -74,3 +74,17 @@ def test_every_copied_run_goes(docs):
         assert not runs(got[i][0].split()) & earlier
         assert bool(got[i][1]) == bool(runs(words) & earlier)
         earlier |= runs(words)
+
+
+def test_long_and_monotonous_texts(docs):
+    words, new = ([f"{row}{i}" for i in range(n)] for row, n in (("w", 9000), ("n", 1500)))
+    got = cleaned(docs(" ".join(words), " ".join([*new, *words[700:8100]]), "a " * 50_000, "b " + "a " * 60_000))
+    assert got[1] == (" ".join(new), 1, [0])
+    assert got[3] == ("b", 1, [2])
+
+
+def test_rows_with_one_id_lose_only_their_own_copies(docs):
+    table = docs(PASSAGE[0] + " " + PASSAGE[1], "x " + PASSAGE[0] + " " + PASSAGE[1])
+    other = docs("", " ".join(f"new{i}" for i in range(40))).where("doc_id = 1")
+    texts = sorted(row.text for row in without_repeated_lines(table.unionByName(other)).where("doc_id = 1").collect())
+    assert texts == [" ".join(f"new{i}" for i in range(40)), "x"]
