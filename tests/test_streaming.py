@@ -4,12 +4,14 @@ after micro-batches in seq order and a restart from the checkpoint."""
 import datetime as dt
 import time
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from eventlens.operators import baseline, quota, running
 from eventlens.sources.tables import SCHEMAS
 from eventlens.streaming import jobs as J
+from eventlens.streaming import processors as P
 
 # made-up sensor levels for the test: two sensors, nulls, jumps, a repeated level
 LEVELS = [("a", 5), ("b", 40), ("a", 20), ("a", None), ("b", 41), ("a", 21), ("a", 6), ("b", 12),
@@ -56,6 +58,47 @@ def test_sensor_running_stream_equals_batch_across_batches_and_restart(spark, tm
     assert sorted(map(tuple, got.select(cols).collect())) == sorted(map(tuple, want.select(cols).collect()))
 
 
+def test_distinct_levels_stream_equals_batch_after_a_restart(spark, tmp_path):
+    landing, out, ckpt = str(tmp_path / "landing"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    for start, end in ((0, 5), (5, len(LEVELS))):
+        land(readings(spark, start, LEVELS[start:end]), landing)
+        J.run_to_end(J.start_distinct_levels(spark, landing, out, ckpt))
+    want = running.running_distinct(readings(spark, 0, LEVELS)).select("seq", "id", "levels")
+    got = spark.read.parquet(out).select(want.columns)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+class KeptState:
+    """State of one key, held in memory, in place of a stream's state store."""
+
+    def __init__(self):
+        self.kept = {}
+
+    def getMapState(self, name, key_schema, value_schema):
+        return self
+
+    def exists(self):
+        return bool(self.kept)
+
+    def keys(self):
+        return iter(list(self.kept))
+
+    def updateValue(self, key, value):
+        self.kept[key] = value
+
+
+def test_distinct_levels_of_a_busy_sensor_are_not_repeated_per_reading():
+    n, levels = 50_000, 200
+    frames = [pd.DataFrame({"seq": range(i, i + 10_000), "id": "a", "vc": [j % levels for j in range(i, i + 10_000)]})
+              for i in range(0, n, 10_000)]
+    processor = P.DistinctLevelsProcessor()
+    processor.init(KeptState())
+    out = list(processor.handleInputRows(("a",), iter(frames), None))
+    assert max(sum(map(len, frame["levels"])) for frame in out) < 100_000
+    assert sorted(seq for frame in out for seqs in frame["seqs"] for seq in seqs) == list(range(n))
+    assert out[-1]["levels"].iloc[-1] == list(range(levels))
+
+
 def test_click_quota_stream_equals_batch(spark, tmp_path):
     landing, out, ckpt = str(tmp_path / "landing"), str(tmp_path / "out"), str(tmp_path / "ckpt")
     midnight = 1772467200  # 2026-03-03 00:00:00 at UTC+08:00
