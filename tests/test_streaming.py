@@ -115,6 +115,22 @@ def test_click_quota_stream_equals_batch(spark, tmp_path):
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
 
 
+def test_click_quota_keeps_the_counts_of_many_pairs_in_few_state_values(spark, tmp_path):
+    """Made-up clicks of 3,000 pairs on one day, again after a restart."""
+    landing, out, ckpt = str(tmp_path / "landing"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    clicks = spark.range(6000).selectExpr("id as seq", "id % 3000 as user_id", "id % 7 as ad_id", "'p' as province",
+                                          "'c' as city", "1772467200L as ts_s")
+    for part in (clicks.where("seq < 4000"), clicks.where("seq >= 4000")):
+        land(part, landing)
+        query = J.start_click_quota(spark, landing, out, ckpt, limit=2)
+        J.run_to_end(query)
+    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] <= 2 * J.QUOTA_SLOTS
+    columns = ["channel", "seq", "user_id", "ad_id", "local_day", "click_count"]
+    got = spark.read.parquet(out).select(columns).collect()
+    want = quota.quota_channels(clicks, limit=2).select(columns).collect()
+    assert sorted(map(tuple, got)) == sorted(map(tuple, want))
+
+
 def test_stream_lines_keeps_lines_and_stamps_arrival(spark, tmp_path):
     from eventlens.sources.text import stream_lines
 
