@@ -99,6 +99,51 @@ def test_distinct_levels_of_a_busy_sensor_are_not_repeated_per_reading():
     assert out[-1]["levels"].iloc[-1] == list(range(levels))
 
 
+class KeptValue:
+    """Value state and timers of one key, held in memory, in place of a stream's state store."""
+
+    def __init__(self):
+        self.value, self.timers, self.timer_calls = None, set(), 0
+
+    def getValueState(self, name, schema, ttl_ms=None):
+        return self
+
+    def exists(self):
+        return self.value is not None
+
+    def get(self):
+        return self.value
+
+    def update(self, value):
+        self.value = value
+
+    def listTimers(self):
+        return iter(self.timers)
+
+    def registerTimer(self, at_ms):
+        self.timer_calls += 1
+        self.timers.add(at_ms)
+
+    def deleteTimer(self, at_ms):
+        self.timer_calls += 1
+        self.timers.remove(at_ms)
+
+
+@pytest.mark.parametrize("cancel", [True, False])
+def test_rising_alerts_of_a_busy_sensor_need_few_timer_calls(cancel):
+    """Made-up levels that go up and down, the last one up; then a level that is not higher."""
+    kept = KeptValue()
+    processor = P.RisingLevelProcessor(delay_ms=5000, cancel=cancel)
+    processor.init(kept)
+    frames = [pd.DataFrame({"seq": range(i, i + 1000), "id": "a", "vc": [1, 2] * 500}) for i in range(0, 10_000, 1000)]
+    out = list(processor.handleInputRows(("a",), iter(frames), P.TimerValues(1000, 0)))
+    assert sorted(seq for frame in out for seq in frame["seq"]) == list(range(10_000))
+    assert kept.timers == {6000} and kept.timer_calls == 1
+    last = pd.DataFrame({"seq": [10_000], "id": "a", "vc": [2]})
+    list(processor.handleInputRows(("a",), iter([last]), P.TimerValues(2000, 0)))
+    assert kept.timers == (set() if cancel else {6000})
+
+
 def test_click_quota_stream_equals_batch(spark, tmp_path):
     landing, out, ckpt = str(tmp_path / "landing"), str(tmp_path / "out"), str(tmp_path / "ckpt")
     midnight = 1772467200  # 2026-03-03 00:00:00 at UTC+08:00
