@@ -144,6 +144,28 @@ def test_rising_alerts_of_a_busy_sensor_need_few_timer_calls(cancel):
     assert kept.timers == (set() if cancel else {6000})
 
 
+def test_click_quota_takes_and_gives_the_clicks_of_many_pairs_in_one_frame():
+    kept, day = KeptValue(), dt.date(2026, 3, 3)
+    processor = P.ClickQuotaProcessor(limit=3)
+    processor.init(kept)
+    for start in (0, 4000):  # two clicks of every pair, then two more
+        clicks = pd.DataFrame({"seq": range(start, start + 4000), "user_id": [str(i % 2000) for i in range(4000)], "ad_id": "7"})
+        out = list(processor.handleInputRows((day, 0), iter([clicks[:3000], clicks[3000:]]), None))
+        assert len(out) == 1
+    assert out[0]["channel"].tolist() == ["blacklist"] * 2000
+    assert sorted(out[0]["seq"]) == list(range(4000, 6000))
+
+
+def test_click_quota_stream_keeps_long_ids_beside_missing_ones(spark, tmp_path):
+    landing, out, ckpt = str(tmp_path / "landing"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    users = [2**53 + 1, None, 2**53, None, 2**53 + 1]
+    clicks = spark.createDataFrame([(i, u, 9, "p", "c", 1772467200) for i, u in enumerate(users)], SCHEMAS["ad_click_log"])
+    land(clicks, landing)
+    J.run_to_end(J.start_click_quota(spark, landing, out, ckpt))
+    got = spark.read.parquet(out).select("seq", "user_id", "click_count").collect()
+    assert sorted(map(tuple, got)) == [(0, 2**53 + 1, 1), (1, None, 1), (2, 2**53, 1), (3, None, 2), (4, 2**53 + 1, 2)]
+
+
 def test_click_quota_stream_equals_batch(spark, tmp_path):
     landing, out, ckpt = str(tmp_path / "landing"), str(tmp_path / "out"), str(tmp_path / "ckpt")
     midnight = 1772467200  # 2026-03-03 00:00:00 at UTC+08:00
